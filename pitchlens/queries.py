@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlens.operators import current, evaluation, features, players, quality, requests, seasons
+from pitchlens.operators import current, evaluation, features, players, quality, requests, seasons, similarity
 from pitchlens.schema import FORECAST_FEATURES, PROFILE_COLUMNS, SCORE_SEASON, TRAIN_SEASON
 from pitchlens.sources import tables
 
@@ -188,3 +188,23 @@ def player_season_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 __all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "SparkSession", "F"}]
+
+
+# --- nearest players --------------------------------------------------------------
+
+def top_similar_players_all(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest season-23 players of every season-23 player."""
+    return similarity.top_similar_players(_season(spark, data_dir))
+
+
+def top_similar_players(spark: SparkSession, data_dir: str, player_ids: list[int] | None = None) -> DataFrame:
+    """The 20 nearest players of the given ids (by default every validly requested id)."""
+    log = tables.scout_requests(spark, data_dir)
+    targets = player_ids if player_ids is not None else requests.valid_requests(log)
+    return similarity.top_similar_players(_season(spark, data_dir), targets)
+
+
+def batch_top_similar(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest players of every target of a valid similar-player request."""
+    targets = requests.similar_requests(tables.scout_requests(spark, data_dir))
+    return similarity.top_similar_players(_season(spark, data_dir), targets)

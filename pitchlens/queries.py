@@ -13,7 +13,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlens.operators import current, evaluation, features, players, quality, requests, seasons, similarity
+from pitchlens.models import forest, kmeans
+from pitchlens.plans import forecast_job, style_search
 from pitchlens.schema import FORECAST_FEATURES, PROFILE_COLUMNS, SCORE_SEASON, TRAIN_SEASON
+from pitchlens.session import work_dir
 from pitchlens.sources import tables
 
 
@@ -187,7 +190,6 @@ def player_season_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return players.player_lookup(current.current_player_seasons(raw), ids).select(*PROFILE_COLUMNS)
 
 
-__all__ = [n for n in dir() if not n.startswith("_") and n not in {"annotations", "DataFrame", "SparkSession", "F"}]
 
 
 # --- nearest players --------------------------------------------------------------
@@ -208,3 +210,71 @@ def batch_top_similar(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest players of every target of a valid similar-player request."""
     targets = requests.similar_requests(tables.scout_requests(spark, data_dir))
     return similarity.top_similar_players(_season(spark, data_dir), targets)
+
+
+# --- forecast ---------------------------------------------------------------------
+
+def fit_forecast(spark: SparkSession, data_dir: str, seed: int = forest.DEFAULT_SEED) -> DataFrame:
+    """Fit report of the 10-tree forest: num_trees, n_rows, train_rmse, baseline_rmse."""
+    model, rows = forecast_job.fit(_raw(spark, data_dir), "same_season", TRAIN_SEASON, seed)
+    return forest.fit_report(model, rows)
+
+
+def score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forest predictions for the training rows and every season-23 player."""
+    return forecast_job.score_forecast(_raw(spark, data_dir))
+
+
+def forecast_potential(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The batch forecast job's season-23 report (the export is a separate, explicit write)."""
+    return forecast_job.run_forecast(_raw(spark, data_dir)).report
+
+
+def forecast_next_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season-24 level forecast for every season-23 player, trained on season 22 -> 23."""
+    return forecast_job.forecast_next_season(_raw(spark, data_dir))
+
+
+def evaluate_next_season_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Next-season forecast trained on 21 -> 22 and evaluated on the held-out 22 -> 23."""
+    return forecast_job.evaluate_next_season(_raw(spark, data_dir))
+
+
+# --- style clusters ---------------------------------------------------------------
+
+def fit_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Centroids of every position's style clusters: position, cluster, size, centroid."""
+    return style_search.fit_style_clusters(_season(spark, data_dir))
+
+
+def style_clusters(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Cluster every position cohort once and store the assignments by position."""
+    target = path or work_dir(spark, "style_clusters")
+    stored = style_search.build_style_clusters(_season(spark, data_dir), target)
+    return stored.select("player_id", "position", "cluster")
+
+
+def assign_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every cohort player assigned to the nearest fitted centroid of its position."""
+    season = _season(spark, data_dir)
+    cents = style_search.fit_style_clusters(season)
+    return kmeans.assign_to_centroids(season, cents)
+
+
+def similar_players(spark: SparkSession, data_dir: str, player_id: int,
+                    assignments_path: str | None = None) -> DataFrame:
+    """Cards of the players sharing the target's style cluster in any of its positions."""
+    season = _season(spark, data_dir)
+    if assignments_path is not None:
+        assignments = spark.read.parquet(assignments_path)
+    else:
+        assignments = kmeans.style_assignments(season)
+    return style_search.similar_players(assignments, season, player_id)
+
+
+def batch_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cluster peers of every target of a valid similar-player request, clustering each position once."""
+    season = _season(spark, data_dir)
+    assignments = style_search.build_style_clusters(season, work_dir(spark, "style_clusters"))
+    targets = requests.similar_requests(tables.scout_requests(spark, data_dir))
+    return style_search.batch_similar_players(assignments, season, targets)

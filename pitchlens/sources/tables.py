@@ -36,3 +36,27 @@ def clubs(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nationalities(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "nationalities")
+
+
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
+                mode: str = "error") -> DataFrame:
+    """Store ``df`` as Parquet (optionally partitioned) and return the stored table, read lazily."""
+    writer = df.write.mode(mode)
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
+def write_for_lookup(df: DataFrame, path: str, key: str, partitions: int | None = None,
+                     mode: str = "error") -> DataFrame:
+    """Store ``df`` range-partitioned and sorted by ``key`` for point lookups.
+
+    Each file then covers one key range and its row groups carry tight
+    min/max statistics, so a filter on ``key`` skips almost every file and
+    row group instead of scanning the table.
+    """
+    n = partitions or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ordered = df.repartitionByRange(n, key).sortWithinPartitions(key)
+    ordered.write.mode(mode).parquet(path)
+    return df.sparkSession.read.parquet(path)

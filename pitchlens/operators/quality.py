@@ -48,9 +48,17 @@ def _rule_flags(rows: DataFrame, clubs: DataFrame, nationalities: DataFrame) ->
     return joined.withColumns({f"_{k}": v for k, v in flags.items()})
 
 
-def _distinct_with_copies(raw: DataFrame) -> DataFrame:
-    """Distinct rows with the number of delivered copies of each (column ``_copies``)."""
-    return raw.groupBy(*raw.columns).agg(F.count("*").alias("_copies"))
+def _flags_per_update(raw: DataFrame, clubs: DataFrame, nationalities: DataFrame) -> DataFrame:
+    """Rule flags of each distinct row, keyed by the update key, with its number of copies.
+
+    Rows equal in (player_id, fifa_version, fifa_update) are exact copies,
+    so the rules are evaluated on every raw row and then collapsed per key
+    with ``max``: only the key, the copy count and six booleans are
+    shuffled, and partial aggregation removes copies before the exchange.
+    """
+    flagged = _rule_flags(raw, clubs, nationalities)
+    return flagged.groupBy(*UPDATE_KEY).agg(
+        F.count("*").alias("_copies"), *[F.max(f"_{r}").alias(f"_{r}") for r in ROW_RULES])
 
 
 def validate_player_seasons(raw: DataFrame, clubs: DataFrame, nationalities: DataFrame) -> DataFrame:
@@ -60,8 +68,8 @@ def validate_player_seasons(raw: DataFrame, clubs: DataFrame, nationalities: Dat
     other rules count distinct rows.
     """
     spark = raw.sparkSession
-    flagged = _rule_flags(_distinct_with_copies(raw), clubs, nationalities)
-    totals = flagged.agg(
+    per_row = _flags_per_update(raw, clubs, nationalities)
+    totals = per_row.agg(
         F.coalesce(F.sum(F.col("_copies") - 1), F.lit(0)).cast("bigint").alias("copy_rows"),
         *[F.count_if(F.col(f"_{r}")).alias(r) for r in ROW_RULES])
     stacked = F.stack(F.lit(len(RULES)), *[x for r in RULES for x in (F.lit(r), F.col(r))])
@@ -73,16 +81,18 @@ def validate_player_seasons(raw: DataFrame, clubs: DataFrame, nationalities: Dat
 
 def quarantine_reasons(raw: DataFrame, clubs: DataFrame, nationalities: DataFrame) -> DataFrame:
     """Distinct rows breaking at least one rule, with the sorted names of the broken rules."""
-    return with_reasons(raw.distinct(), clubs, nationalities).filter(F.size("reasons") > 0).select(
-        *UPDATE_KEY, "reasons")
+    per_row = _flags_per_update(raw, clubs, nationalities)
+    return _add_reasons(per_row).filter(F.size("reasons") > 0).select(*UPDATE_KEY, "reasons")
+
+
+def _add_reasons(flagged: DataFrame) -> DataFrame:
+    names = F.array(*[F.when(F.col(f"_{r}"), F.lit(r)) for r in ROW_RULES])
+    return flagged.withColumn("reasons", F.array_sort(F.filter(names, lambda x: x.isNotNull())))
 
 
 def with_reasons(rows: DataFrame, clubs: DataFrame, nationalities: DataFrame) -> DataFrame:
     """Rows with an added ``reasons`` array (empty when clean); other columns unchanged."""
-    flagged = _rule_flags(rows, clubs, nationalities)
-    names = F.array(*[F.when(F.col(f"_{r}"), F.lit(r)) for r in ROW_RULES])
-    reasons = F.array_sort(F.filter(names, lambda x: x.isNotNull()))
-    return flagged.withColumn("reasons", reasons).select(*rows.columns, "reasons")
+    return _add_reasons(_rule_flags(rows, clubs, nationalities)).select(*rows.columns, "reasons")
 
 
 def renamed_players(raw: DataFrame) -> DataFrame:

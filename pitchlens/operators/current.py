@@ -15,9 +15,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchlens.functions.columns import parse_money
-from pitchlens.schema import MONEY_COLUMNS, PROFILE_COLUMNS, SCORE_SEASON, SEASON_KEY
+from pitchlens.schema import (
+    MONEY_COLUMNS,
+    PLAYER_SEASONS_SCHEMA,
+    PROFILE_COLUMNS,
+    SCORE_SEASON,
+    SEASON_KEY,
+    UPDATE_KEY,
+)
 from pitchlens.sqltext import LATEST_CTE, PROFILE_SQL, profile_parsed
 
 
@@ -27,6 +35,26 @@ def latest_rows(raw: DataFrame) -> DataFrame:
     return raw.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
 
 
+def latest_per_key(df: DataFrame, keys: list[str], order: str = "fifa_update") -> DataFrame:
+    """One row per ``keys``: the one with the highest ``order`` (ties: any, as equal rows are copies)."""
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc())
+    return df.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
+def one_per_update(raw: DataFrame) -> DataFrame:
+    """Each delivered row once: rows equal in (player_id, fifa_version, fifa_update) are copies."""
+    w = Window.partitionBy(*UPDATE_KEY).orderBy(F.col("loaded_at").asc())
+    return raw.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") == 1).drop("_rank")
+
+
+def bind_columns(df: DataFrame, schema: T.StructType = PLAYER_SEASONS_SCHEMA) -> DataFrame:
+    """The declared columns bound by name and cast to their declared types, in declared order."""
+    missing = [f.name for f in schema.fields if f.name not in df.columns]
+    if missing:
+        raise ValueError(f"delivery lacks columns: {', '.join(missing)}")
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
+
+
 def with_money_parsed(df: DataFrame) -> DataFrame:
     """Replace the money text columns with doubles (NULL when not a number)."""
     return df.withColumns({c: parse_money(c) for c in MONEY_COLUMNS if c in df.columns})

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchlens.functions.columns import parse_money, ratings_array
 from pitchlens.operators.current import latest_rows
@@ -26,11 +27,19 @@ TRAINING_OTHER_FILL = 6.0
 SCORING_FILL = 0.0
 
 
-def forecast_inputs(latest: DataFrame) -> DataFrame:
-    """Project id, season, positions, the seven features as double and the contract columns."""
-    feats = [(parse_money(c) if c == "value_eur" else F.col(c).cast("double")).alias(c)
-             for c in FORECAST_FEATURES]
-    return latest.select("player_id", "fifa_version", "player_positions", *feats, *CONTRACT_COLUMNS)
+def forecast_inputs(latest: DataFrame, keep: list[str] | None = None) -> DataFrame:
+    """Project id, season, positions, the seven features as double and the contract columns.
+
+    ``value_eur`` may arrive as text (parsed here) or already as a number.
+    ``keep`` names extra columns to carry after the contract columns.
+    """
+    def feature(c: str):
+        if c == "value_eur" and isinstance(latest.schema[c].dataType, T.StringType):
+            return parse_money(c)
+        return F.col(c).cast("double")
+    feats = [feature(c).alias(c) for c in FORECAST_FEATURES]
+    return latest.select("player_id", "fifa_version", "player_positions", *feats, *CONTRACT_COLUMNS,
+                         *(keep or []))
 
 
 def typed_features(raw: DataFrame) -> DataFrame:

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pitchlens.operators import current, evaluation, features, players, quality, requests, seasons, similarity
 from pitchlens.models import forest, kmeans
 from pitchlens.plans import forecast_job, style_search
+from pitchlens.plans import tables as plan_tables
 from pitchlens.schema import FORECAST_FEATURES, PROFILE_COLUMNS, SCORE_SEASON, TRAIN_SEASON
 from pitchlens.session import work_dir
 from pitchlens.sources import tables
@@ -278,3 +279,14 @@ def batch_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     assignments = style_search.build_style_clusters(season, work_dir(spark, "style_clusters"))
     targets = requests.similar_requests(tables.scout_requests(spark, data_dir))
     return style_search.batch_similar_players(assignments, season, targets)
+
+
+# --- stored tables ----------------------------------------------------------------
+
+def ingest_player_seasons(spark: SparkSession, data_dir: str, table_root: str | None = None,
+                          quarantine_root: str | None = None) -> DataFrame:
+    """Load the delivered player rows into the stored player table (narrow view of the result)."""
+    table_root = table_root or work_dir(spark, "player_table")
+    quarantine_root = quarantine_root or work_dir(spark, "player_quarantine")
+    stored = plan_tables.ingest_player_seasons(_raw(spark, data_dir), table_root, quarantine_root)
+    return stored.select(*PROFILE_COLUMNS)

@@ -122,3 +122,14 @@ def describe_columns(df: DataFrame, columns: list[str] = FORECAST_FEATURES) -> D
 def describe_by_season(df: DataFrame, columns: list[str] = FORECAST_FEATURES) -> DataFrame:
     """The same summary per fifa_version."""
     return _summary(df, columns, ["fifa_version"])
+
+
+def _describe_sql(source_cte: str, source: str, group: list[str]) -> str:
+    cols = ", ".join(FORECAST_FEATURES)
+    g = "".join(f"{c}, " for c in group)
+    return f"""WITH {source_cte},
+u AS (SELECT {g}name AS "column", v FROM (SELECT {g}{cols} FROM {source})
+      UNPIVOT INCLUDE NULLS (v FOR name IN ({cols})))
+SELECT {g}"column", CAST(count(v) AS BIGINT) AS count, avg(v) AS mean, stddev_samp(v) AS stddev,
+       CAST(min(v) AS DOUBLE) AS min, CAST(max(v) AS DOUBLE) AS max
+FROM u GROUP BY ALL"""

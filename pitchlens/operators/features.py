@@ -16,6 +16,7 @@ from pitchlens.schema import (
     STYLE_RATINGS,
     TRAIN_SEASON,
 )
+from pitchlens.operators.evaluation import _describe_sql
 from pitchlens.sqltext import LATEST_CTE, money
 
 TYPED_COLUMNS = ["player_id", "fifa_version", "player_positions", *FORECAST_FEATURES, *CONTRACT_COLUMNS]
@@ -155,3 +156,8 @@ FROM latest WHERE fifa_version = {SCORE_SEASON}"""
 INDEX_POSITIONS_SQL = f"""WITH {TRAINING_CTE}
 SELECT player_positions, count, CAST(row_number() OVER (ORDER BY count DESC, player_positions) - 1 AS DOUBLE) AS index
 FROM (SELECT player_positions, CAST(count(*) AS BIGINT) AS count FROM training GROUP BY 1)"""
+
+# Reference SQL: summary of each forecast feature over the training rows.
+DESCRIBE_COLUMNS_SQL = _describe_sql(TRAINING_CTE, "training", [])
+# Reference SQL: summary of each forecast feature per season, nothing imputed.
+DESCRIBE_BY_SEASON_SQL = _describe_sql(_TYPED, "typed", ["fifa_version"])

@@ -216,3 +216,26 @@ m AS (SELECT t.position, {", ".join("l." + r for r in STYLE_RATINGS)}
       WHERE l.fifa_version = 23 AND t.position IN ({POSITIONS_SQL})),
 u AS (SELECT * FROM m UNPIVOT INCLUDE NULLS (v FOR rating IN ({", ".join(STYLE_RATINGS)})))
 SELECT position, rating, CAST(count(v) AS BIGINT) AS n, avg(v) AS mean FROM u GROUP BY ALL"""
+
+
+def _quarantine_sql() -> str:
+    ratings = ["overall", "potential", *STYLE_RATINGS]
+    rng = " OR ".join(f"coalesce({r} NOT BETWEEN {RATING_MIN} AND {RATING_MAX}, false)" for r in ratings)
+    num = r"[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?"
+    bad_money = " OR ".join(
+        f"(trim({c}) <> '' AND NOT regexp_full_match(trim({c}), '{num}'))" for c in ("value_eur", "wage_eur"))
+    return f"""WITH d AS (SELECT DISTINCT * FROM player_seasons),
+r AS (SELECT player_id, fifa_version, fifa_update, list_sort(list_filter([
+  CASE WHEN coalesce({bad_money}, false) THEN 'money_unparsed' END,
+  CASE WHEN club_team_id IS NOT NULL AND club_team_id NOT IN (SELECT club_team_id FROM clubs) THEN 'unknown_club' END,
+  CASE WHEN nationality_id NOT IN (SELECT nationality_id FROM nationalities) THEN 'unknown_nationality' END,
+  CASE WHEN coalesce(len(list_filter(string_split_regex(player_positions, ',\\s*'),
+       lambda t: NOT list_contains([{POSITIONS_SQL}], t))) > 0, false) THEN 'bad_position' END,
+  CASE WHEN {rng} THEN 'rating_out_of_range' END,
+  CASE WHEN coalesce(league_level NOT BETWEEN {LEVEL_MIN} AND {LEVEL_MAX}, false) THEN 'level_out_of_range' END
+  ], lambda x: x IS NOT NULL)) AS reasons FROM d)
+SELECT * FROM r WHERE len(reasons) > 0"""
+
+
+# Reference SQL: distinct rows breaking a rule, with their sorted reasons.
+QUARANTINE_BAD_ROWS_SQL = _quarantine_sql()

@@ -30,7 +30,8 @@ def canon(v, digits: int = 9):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, digits)
+        # Compare to significant digits: engines sum in different orders.
+        return float(f"{v:.{digits}g}")
     if isinstance(v, bool):
         return v
     if isinstance(v, int):

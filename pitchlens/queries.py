@@ -290,3 +290,8 @@ def ingest_player_seasons(spark: SparkSession, data_dir: str, table_root: str |
     quarantine_root = quarantine_root or work_dir(spark, "player_quarantine")
     stored = plan_tables.ingest_player_seasons(_raw(spark, data_dir), table_root, quarantine_root)
     return stored.select(*PROFILE_COLUMNS)
+
+
+def approx_top_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate 20 nearest season-23 players of every season-23 player, exact distances."""
+    return similarity.approx_top_similar_players(_season(spark, data_dir))

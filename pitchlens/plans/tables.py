@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlens.functions.columns import money_unparsed
+from pitchlens.operators import quality
 from pitchlens.operators.current import (
     bind_columns,
     current_player_seasons,
@@ -24,6 +25,7 @@ from pitchlens.operators.current import (
     with_money_parsed,
 )
 from pitchlens.schema import PLAYER_SEASONS_SCHEMA, SEASON_KEY
+from pitchlens.session import stable
 from pitchlens.sources import ledger
 from pitchlens.sqltext import profile_parsed
 
@@ -58,6 +60,26 @@ def ingest_player_seasons(delivery: DataFrame, table_root: str, quarantine_root:
     return read_table(spark, table_root)
 
 
+def load_clean_rows(raw: DataFrame, clubs: DataFrame, nationalities: DataFrame, table_root: str,
+                    quarantine_root: str, run_id: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Set aside distinct rows breaking a validation rule (raw values and reasons); load the rest.
+
+    Returns the committed clean table and the committed quarantine table.
+    """
+    spark = raw.sparkSession
+    unit = run_id or f"run-{uuid.uuid4().hex}"
+    flagged = quality.with_reasons(one_per_update(bind_columns(raw, PLAYER_SEASONS_SCHEMA)), clubs, nationalities)
+    flagged = stable(flagged)
+    quarantine_folder = ledger.new_folder(quarantine_root, unit)
+    flagged.filter(F.size("reasons") > 0).write.parquet(quarantine_folder)
+    folder = ledger.new_folder(table_root, unit)
+    with_money_parsed(flagged.filter(F.size("reasons") == 0).drop("reasons")) \
+        .write.partitionBy(SEASON_COLUMN).parquet(folder)
+    ledger.commit(spark, quarantine_root, unit, {None: quarantine_folder})
+    ledger.commit(spark, table_root, unit, {None: folder})
+    return read_table(spark, table_root), ledger.read_current(spark, quarantine_root)
+
+
 def store_current_player_seasons(raw: DataFrame, table_root: str, run_id: str | None = None) -> DataFrame:
     """Store the current row of every player and season, partitioned by season; returns the stored table."""
     spark = raw.sparkSession

@@ -36,9 +36,11 @@ def season_snapshot(spark: SparkSession, data_dir: str, season: int = SCORE_SEAS
     return _season(spark, data_dir, season).select(*PROFILE_COLUMNS)
 
 
-def current_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One current row per player and season, money parsed, narrow view."""
-    return current.current_player_seasons(_raw(spark, data_dir)).select(*PROFILE_COLUMNS)
+def current_player_seasons(spark: SparkSession, data_dir: str, table_root: str | None = None) -> DataFrame:
+    """Store one current row per player and season (all columns, by season); return its narrow view."""
+    root = table_root or work_dir(spark, "current_player_seasons")
+    stored = plan_tables.store_current_player_seasons(_raw(spark, data_dir), root)
+    return stored.select(*PROFILE_COLUMNS)
 
 
 def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -146,9 +148,13 @@ def validate_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
         _raw(spark, data_dir), tables.clubs(spark, data_dir), tables.nationalities(spark, data_dir))
 
 
-def quarantine_bad_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return quality.quarantine_reasons(
-        _raw(spark, data_dir), tables.clubs(spark, data_dir), tables.nationalities(spark, data_dir))
+def quarantine_bad_rows(spark: SparkSession, data_dir: str, table_root: str | None = None,
+                        quarantine_root: str | None = None) -> DataFrame:
+    """Set aside rows breaking a rule and load the clean ones; return each set-aside row's reasons."""
+    _, quarantined = plan_tables.load_clean_rows(
+        _raw(spark, data_dir), tables.clubs(spark, data_dir), tables.nationalities(spark, data_dir),
+        table_root or work_dir(spark, "clean_player_rows"), quarantine_root or work_dir(spark, "quarantine"))
+    return quarantined.select("player_id", "fifa_version", "fifa_update", "reasons")
 
 
 def renamed_players(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -195,9 +201,11 @@ def player_season_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- nearest players --------------------------------------------------------------
 
-def top_similar_players_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 20 nearest season-23 players of every season-23 player."""
-    return similarity.top_similar_players(_season(spark, data_dir))
+def top_similar_players_all(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """The 20 nearest season-23 players of every season-23 player, stored for lookup by target_id."""
+    lists = similarity.top_similar_players(_season(spark, data_dir))
+    return tables.write_for_lookup(lists, path or work_dir(spark, "nearest_lists"), "target_id") \
+        .select("target_id", "rank", "player_id", "distance")
 
 
 def top_similar_players(spark: SparkSession, data_dir: str, player_ids: list[int] | None = None) -> DataFrame:
@@ -215,9 +223,11 @@ def batch_top_similar(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- forecast ---------------------------------------------------------------------
 
-def fit_forecast(spark: SparkSession, data_dir: str, seed: int = forest.DEFAULT_SEED) -> DataFrame:
-    """Fit report of the 10-tree forest: num_trees, n_rows, train_rmse, baseline_rmse."""
+def fit_forecast(spark: SparkSession, data_dir: str, seed: int = forest.DEFAULT_SEED,
+                 model_path: str | None = None) -> DataFrame:
+    """Fit the 10-tree forest, keep the model for scoring, report num_trees, n_rows and the two RMSEs."""
     model, rows = forecast_job.fit(_raw(spark, data_dir), "same_season", TRAIN_SEASON, seed)
+    model.write().save(model_path or work_dir(spark, "forecast_model"))
     return forest.fit_report(model, rows)
 
 
@@ -226,9 +236,11 @@ def score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_job.score_forecast(_raw(spark, data_dir))
 
 
-def forecast_potential(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The batch forecast job's season-23 report (the export is a separate, explicit write)."""
-    return forecast_job.run_forecast(_raw(spark, data_dir)).report
+def forecast_potential(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
+    """The batch forecast job: train, report, score season 23 and export the report as one CSV file."""
+    run = forecast_job.run_forecast(_raw(spark, data_dir),
+                                    output_path=output_path or work_dir(spark, "forecast_report"))
+    return run.report
 
 
 def forecast_next_season(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,9 +33,14 @@ def attach_profile(predictions: DataFrame, season_rows: DataFrame) -> DataFrame:
             .select("player_id", "prediction", *rest))
 
 
-def attach_short_name(predictions: DataFrame, raw: DataFrame) -> DataFrame:
-    """One row per (player, short name ever carried in any season or update)."""
-    names = raw.select("player_id", "short_name").distinct()
+def attach_short_name(predictions: DataFrame, raw: DataFrame, season: int | None = None) -> DataFrame:
+    """One row per (player, short name carried in any season or update).
+
+    A renamed player gets one row per name; pass ``season`` to take names
+    from that season's rows only.
+    """
+    rows = raw if season is None else raw.filter(F.col("fifa_version") == season)
+    names = rows.select("player_id", "short_name").distinct()
     return predictions.select("player_id", "prediction").join(names, "player_id")
 
 

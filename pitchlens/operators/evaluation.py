@@ -98,6 +98,20 @@ def roc_auc(scored: DataFrame, label: Column, score: Column) -> DataFrame:
     return spark.createDataFrame([(auc,)], "auc double")
 
 
+def calibration(pairs: DataFrame, actual: str = "league_level", prediction: str = "prediction",
+                positive_level: int = 1) -> DataFrame:
+    """Per predicted level (prediction rounded to a whole level): rows, mean prediction, and the
+    share of scored rows whose actual level is ``positive_level``; NULL actuals count as unscored."""
+    scored = F.col(actual).isNotNull()
+    return (pairs.withColumn("predicted_level", F.round(F.col(prediction)).cast("int"))
+            .groupBy("predicted_level")
+            .agg(F.count("*").alias("n"),
+                 F.avg(prediction).alias("mean_prediction"),
+                 F.try_divide(F.count_if(scored & (F.col(actual) == positive_level)).cast("double"),
+                              F.count_if(scored).cast("double")).alias("top_level_share"),
+                 F.count_if(~scored).alias("n_unscored")))
+
+
 def _summary(df: DataFrame, columns: list[str], group: list[str]) -> DataFrame:
     aggs = []
     for c in columns:

@@ -112,3 +112,11 @@ def evaluate_next_season(raw: DataFrame, seed: int = forest.DEFAULT_SEED,
     predicted = forest.score(model, test_rows, ["player_id"])
     outcome = seasons.next_season_outcome(raw, train_season + 1, train_season + 2)
     return evaluation.evaluate_predictions(evaluation.prediction_vs_outcome(predicted, outcome))
+
+
+def forecast_calibration(raw: DataFrame, target: str = "same_season", seed: int = forest.DEFAULT_SEED) -> DataFrame:
+    """How often players of each predicted level reached a top league next season (training rows)."""
+    model, rows = fit(raw, target, TRAIN_SEASON, seed)
+    predicted = forest.score(model, rows, ["player_id"])
+    pairs = evaluation.prediction_vs_outcome(predicted, seasons.next_season_outcome(raw))
+    return evaluation.calibration(pairs)

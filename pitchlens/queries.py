@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from pitchlens.operators import clubs as club_views
 from pitchlens.operators import current, evaluation, features, players, quality, requests, seasons, similarity
 from pitchlens.models import forest, kmeans
 from pitchlens.plans import forecast_job, style_search
@@ -307,3 +308,15 @@ def ingest_player_seasons(spark: SparkSession, data_dir: str, table_root: str |
 def approx_top_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Approximate 20 nearest season-23 players of every season-23 player, exact distances."""
     return similarity.approx_top_similar_players(_season(spark, data_dir))
+
+
+# --- club and forecast views ------------------------------------------------------
+
+def club_squad_profiles(spark: SparkSession, data_dir: str, season: int = SCORE_SEASON) -> DataFrame:
+    """Per club of a season: squad size, mean overall, age and value, goalkeepers, league and level."""
+    return club_views.club_squad_profiles(_season(spark, data_dir, season), tables.clubs(spark, data_dir))
+
+
+def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per predicted level of the forest on its training rows: share reaching a top league next season."""
+    return forecast_job.forecast_calibration(_raw(spark, data_dir))

@@ -129,3 +129,11 @@ def test_similar_players_laws(spark, clustered):
 def test_unknown_target_gives_no_rows(clustered):
     season, assignments = clustered
     assert style_search.similar_players(assignments, season, -1).count() == 0
+
+
+def test_calibration_covers_every_training_row(raw01):
+    cal = forecast_job.forecast_calibration(raw01)
+    total = cal.agg(F.sum("n")).first()[0]
+    assert total == features.training_set(raw01).count()
+    for row in cal.collect():
+        assert row["top_level_share"] is None or 0.0 <= row["top_level_share"] <= 1.0

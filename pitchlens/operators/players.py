@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pitchlens.functions.columns import parse_money, position_tokens
-from pitchlens.schema import ADMIN_COLUMNS, POSITIONS, PROFILE_COLUMNS, SCORE_SEASON
+from pitchlens.schema import ADMIN_COLUMNS, POSITIONS, SCORE_SEASON
 from pitchlens.sqltext import LATEST_CTE, POSITIONS_SQL, PROFILE_SQL, TOKENS_CTE, money
 
 # Columns of the card shown in similar-player results.
@@ -129,16 +129,3 @@ SELECT c.position, CAST(count(t.player_id) AS BIGINT) AS n,
        CAST(count(t.player_id) // 10 AS INT) AS k
 FROM catalogue c LEFT JOIN tokens t ON t.position = c.position AND t.fifa_version = {SCORE_SEASON}
 GROUP BY c.position"""
-
-__all__ = [
-    "PROFILE_COLUMNS",
-    "drop_admin_columns",
-    "player_lookup",
-    "player_positions",
-    "players_at_position",
-    "position_cohort_sizes",
-    "position_memberships",
-    "potential_card",
-    "similarity_card",
-    "split_positions",
-]

@@ -10,7 +10,6 @@ forecast, season 23 is scored and searched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchlens.operators import clubs as club_views
 from pitchlens.operators import current, evaluation, features, players, quality, requests, seasons, similarity

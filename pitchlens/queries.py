@@ -276,19 +276,19 @@ def assign_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_players(spark: SparkSession, data_dir: str, player_id: int,
                     assignments_path: str | None = None) -> DataFrame:
-    """Cards of the players sharing the target's style cluster in any of its positions."""
+    """Cards of the players sharing the target's style cluster in the cohort of any of its tokens."""
     season = _season(spark, data_dir)
     if assignments_path is not None:
         assignments = spark.read.parquet(assignments_path)
     else:
-        assignments = kmeans.style_assignments(season)
+        assignments = kmeans.style_assignments(season, positions=None)
     return style_search.similar_players(assignments, season, player_id)
 
 
 def batch_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cluster peers of every target of a valid similar-player request, clustering each position once."""
     season = _season(spark, data_dir)
-    assignments = style_search.build_style_clusters(season, work_dir(spark, "style_clusters"))
+    assignments = style_search.build_style_clusters(season, work_dir(spark, "style_clusters"), positions=None)
     targets = requests.similar_requests(tables.scout_requests(spark, data_dir))
     return style_search.batch_similar_players(assignments, season, targets)
 

@@ -15,6 +15,7 @@ one headered CSV file. Two label choices exist:
 
 from __future__ import annotations
 
+import posixpath
 from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
@@ -66,8 +67,14 @@ def fit(raw: DataFrame, target: str = "same_season", season: int = TRAIN_SEASON,
 
 
 def run_forecast(raw: DataFrame, target: str = "same_season", seed: int = forest.DEFAULT_SEED,
-                 output_path: str | None = None, mode: str = "error") -> ForecastRun:
-    """Train, report, score season 23 and optionally export the report."""
+                 output_path: str | None = None, mode: str = "error",
+                 metrics_path: str | None = None) -> ForecastRun:
+    """Train, report, score season 23 and optionally export the report and the fit reports.
+
+    ``output_path`` receives the season report as one headered CSV file;
+    ``metrics_path`` receives one small Parquet table per fit report (fit,
+    training_summary, auc, evaluation).
+    """
     model, rows = fit(raw, target, TRAIN_SEASON, seed)
     label = label_of(target)
     trained = forest.score(model, rows, ["player_id", "fifa_version", label])
@@ -85,8 +92,12 @@ def run_forecast(raw: DataFrame, target: str = "same_season", seed: int = forest
         scores=scores,
         report=report,
     )
+    # The report goes first: an existing report folder stops the job before anything is written.
     if output_path is not None:
         write_csv(report, output_path, mode=mode)
+    if metrics_path is not None:
+        for name in ("fit", "training_summary", "auc", "evaluation"):
+            getattr(run, name).coalesce(1).write.mode(mode).parquet(posixpath.join(metrics_path, name))
     return run
 
 

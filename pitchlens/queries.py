@@ -236,10 +236,12 @@ def score_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     return forecast_job.score_forecast(_raw(spark, data_dir))
 
 
-def forecast_potential(spark: SparkSession, data_dir: str, output_path: str | None = None) -> DataFrame:
-    """The batch forecast job: train, report, score season 23 and export the report as one CSV file."""
+def forecast_potential(spark: SparkSession, data_dir: str, output_path: str | None = None,
+                       metrics_path: str | None = None) -> DataFrame:
+    """The batch forecast job: train, store the fit reports, score season 23, export the report as one CSV."""
     run = forecast_job.run_forecast(_raw(spark, data_dir),
-                                    output_path=output_path or work_dir(spark, "forecast_report"))
+                                    output_path=output_path or work_dir(spark, "forecast_report"),
+                                    metrics_path=metrics_path or work_dir(spark, "forecast_metrics"))
     return run.report
 
 

@@ -137,3 +137,16 @@ def test_calibration_covers_every_training_row(raw01):
     assert total == features.training_set(raw01).count()
     for row in cal.collect():
         assert row["top_level_share"] is None or 0.0 <= row["top_level_share"] <= 1.0
+
+
+def test_forecast_job_exports_one_csv_and_its_reports(spark, raw01):
+    import os
+    import tempfile
+    base = tempfile.mkdtemp(prefix="run-")
+    out, metrics = os.path.join(base, "report"), os.path.join(base, "metrics")
+    forecast_job.run_forecast(raw01, output_path=out, metrics_path=metrics)
+    assert len([f for f in os.listdir(out) if f.endswith(".csv")]) == 1
+    assert spark.read.parquet(os.path.join(metrics, "auc")).count() == 1
+    assert spark.read.parquet(os.path.join(metrics, "training_summary")).first()["column"] == "prediction"
+    with pytest.raises(Exception):
+        forecast_job.run_forecast(raw01, output_path=out)

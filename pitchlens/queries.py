@@ -10,6 +10,7 @@ forecast, season 23 is scored and searched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pitchlens.operators import clubs as club_views
 from pitchlens.operators import current, evaluation, features, players, quality, requests, seasons, similarity
@@ -278,12 +279,20 @@ def assign_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def similar_players(spark: SparkSession, data_dir: str, player_id: int,
                     assignments_path: str | None = None) -> DataFrame:
-    """Cards of the players sharing the target's style cluster in the cohort of any of its tokens."""
+    """Cards of the players sharing the target's style cluster in the cohort of any of its tokens.
+
+    With stored assignments the search reads them; otherwise only the
+    cohorts of the target's own tokens are clustered.
+    """
     season = _season(spark, data_dir)
     if assignments_path is not None:
         assignments = spark.read.parquet(assignments_path)
     else:
-        assignments = kmeans.style_assignments(season, positions=None)
+        mine = players.split_positions(season.filter(F.col("player_id") == player_id)).first()
+        tokens = sorted(set(mine["positions"])) if mine else []
+        if not tokens:
+            return players.similarity_card(season.limit(0))
+        assignments = kmeans.style_assignments(season, positions=tokens)
     return style_search.similar_players(assignments, season, player_id)
 
 

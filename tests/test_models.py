@@ -150,3 +150,12 @@ def test_forecast_job_exports_one_csv_and_its_reports(spark, raw01):
     assert spark.read.parquet(os.path.join(metrics, "training_summary")).first()["column"] == "prediction"
     with pytest.raises(Exception):
         forecast_job.run_forecast(raw01, output_path=out)
+
+
+def test_targeted_search_agrees_with_the_full_clustering(spark, sf01, clustered):
+    season, _ = clustered
+    full = kmeans.style_assignments(season, positions=None)
+    for pid in [r["player_id"] for r in season.orderBy(F.desc("player_id")).limit(3).collect()]:
+        one = {r["player_id"] for r in queries.similar_players(spark, sf01, pid).collect()}
+        everyone = {r["player_id"] for r in style_search.similar_players(full, season, pid).collect()}
+        assert one == everyone

@@ -52,74 +52,91 @@ def distinct_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- player views -----------------------------------------------------------------
 
 def split_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season-23 players' position lists as ordered token arrays."""
     return players.split_positions(_season(spark, data_dir))
 
 
 def player_positions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One row per season-23 player and distinct position token, with its listed ordinal."""
     return players.player_positions(_season(spark, data_dir))
 
 
 def players_at_position(spark: SparkSession, data_dir: str, position: str = "LW") -> DataFrame:
+    """Season-23 rows of the players listing ``position`` as an exact token."""
     return players.players_at_position(_season(spark, data_dir), position).select(*PROFILE_COLUMNS)
 
 
 def similarity_card(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The nine-column similar-player card of every season-23 player, money parsed."""
     return players.similarity_card(_season(spark, data_dir))
 
 
 def drop_admin_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season-23 rows without the season and administrative club and nation columns."""
     return players.drop_admin_columns(_season(spark, data_dir))
 
 
 def position_cohort_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season-23 cohort size of each of the fifteen positions and its cluster count, n // 10."""
     return players.position_cohort_sizes(_season(spark, data_dir))
 
 
 # --- seasons ----------------------------------------------------------------------
 
 def retained_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season-22 current rows of players who also appear in season 23."""
     return seasons.retained_players(_raw(spark, data_dir)).select(*PROFILE_COLUMNS)
 
 
 def next_season_outcome(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Season-23 league level of every player also present in season 22 (NULL kept)."""
     return seasons.next_season_outcome(_raw(spark, data_dir))
 
 
 def next_season_label(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every player-season labelled with the player's league level one season later."""
     return seasons.next_season_label(_raw(spark, data_dir))
 
 
 def rating_progression(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Change of overall rating and potential from each season to the next."""
     return seasons.rating_progression(_raw(spark, data_dir))
 
 
 def league_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players moving between league levels from each season to the next."""
     return seasons.league_transition_matrix(_raw(spark, data_dir))
 
 
 # --- features ---------------------------------------------------------------------
 
 def typed_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast inputs of every current row: the seven features as double, nothing imputed."""
     return features.typed_features(_raw(spark, data_dir))
 
 
 def impute_training(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed forecast inputs filled as training does: level 0, other features 6."""
     return features.impute_training(features.typed_features(_raw(spark, data_dir)))
 
 
 def impute_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Typed forecast inputs filled as scoring does: every feature 0."""
     return features.impute_scoring(features.typed_features(_raw(spark, data_dir)))
 
 
 def training_set(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The forecast's training rows: season-22 players also in season 23, typed and imputed."""
     return features.training_set(_raw(spark, data_dir))
 
 
 def forecast_vector(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The seven training features of each training player as one ordered array."""
     return features.forecast_vector(features.training_set(_raw(spark, data_dir)))
 
 
 def style_vector(spark: SparkSession, data_dir: str, missing: str = "zero") -> DataFrame:
+    """The 40 skill ratings of each season-23 player as one ordered array."""
     return features.style_vector(_season(spark, data_dir), missing)
 
 
@@ -145,6 +162,7 @@ def describe_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 # --- data quality -----------------------------------------------------------------
 
 def validate_player_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Failing-row count of each data-quality rule over the raw rows."""
     return quality.validate_player_seasons(
         _raw(spark, data_dir), tables.clubs(spark, data_dir), tables.nationalities(spark, data_dir))
 
@@ -159,28 +177,34 @@ def quarantine_bad_rows(spark: SparkSession, data_dir: str, table_root: str | No
 
 
 def renamed_players(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players listed under more than one short name across seasons."""
     return quality.renamed_players(_raw(spark, data_dir))
 
 
 def update_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Player-seasons with several ratings updates: first and last date and overall."""
     return quality.update_conflicts(_raw(spark, data_dir))
 
 
 def late_arrivals(spark: SparkSession, data_dir: str, days: int = 7) -> DataFrame:
+    """Per season: rows, rows landing more than ``days`` late, and the largest delay."""
     return quality.late_arrivals(_raw(spark, data_dir), days)
 
 
 def approx_rating_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate quartiles and 90th percentile of overall per season and position."""
     return quality.approx_rating_quantiles(current.latest_rows(_raw(spark, data_dir)))
 
 
 def cohort_style_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean of each skill rating over each season-23 position cohort."""
     return quality.cohort_style_profiles(_season(spark, data_dir))
 
 
 # --- request log ------------------------------------------------------------------
 
 def parse_scout_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The request log cleaned: one row per request, route normalised, id parsed, known flag."""
     return requests.parse_scout_requests(tables.scout_requests(spark, data_dir), _raw(spark, data_dir))
 
 

@@ -56,6 +56,7 @@ def training_rows(raw: DataFrame, target: str = "same_season", season: int = TRA
 
 
 def label_of(target: str) -> str:
+    """The label column of a target choice."""
     return "league_level" if target == "same_season" else "next_league_level"
 
 

@@ -42,6 +42,7 @@ def ledger(spark: SparkSession, root: str) -> DataFrame:
 
 
 def is_committed(spark: SparkSession, root: str, unit: str) -> bool:
+    """True when ``unit`` already has a ledger entry."""
     return ledger(spark, root).filter(F.col("unit") == unit).limit(1).count() > 0
 
 

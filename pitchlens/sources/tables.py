@@ -13,10 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Path of one table in a data folder."""
     return os.path.join(data_dir, f"{name}.parquet")
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One table of a data folder, read lazily."""
     return spark.read.parquet(table_path(data_dir, name))
 
 
@@ -31,10 +33,12 @@ def scout_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clubs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Club and league reference, one row per club."""
     return read_table(spark, data_dir, "clubs")
 
 
 def nationalities(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Nationality reference, one row per nationality."""
     return read_table(spark, data_dir, "nationalities")
 
 

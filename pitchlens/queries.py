@@ -344,6 +344,11 @@ def approx_top_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.approx_top_similar_players(_season(spark, data_dir))
 
 
+def top_similar_players_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 20 nearest players of every player in every season, for comparisons along a career."""
+    return similarity.top_similar_players_by_season(current.latest_rows(_raw(spark, data_dir)))
+
+
 # --- club and forecast views ------------------------------------------------------
 
 def club_squad_profiles(spark: SparkSession, data_dir: str, season: int = SCORE_SEASON) -> DataFrame:

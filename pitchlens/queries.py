@@ -13,12 +13,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pitchlens.operators import clubs as club_views
-from pitchlens.operators import current, evaluation, features, players, quality, requests, seasons, similarity
+from pitchlens.operators import current, drift, evaluation, features, players, quality, requests, seasons, similarity
 from pitchlens.models import forest, kmeans
 from pitchlens.plans import forecast_job, style_search
 from pitchlens.plans import tables as plan_tables
 from pitchlens.schema import FORECAST_FEATURES, PROFILE_COLUMNS, SCORE_SEASON, TRAIN_SEASON
-from pitchlens.session import work_dir
+from pitchlens.session import stable, work_dir
 from pitchlens.sources import tables
 
 
@@ -328,6 +328,21 @@ def batch_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return style_search.batch_similar_players(assignments, season, targets)
 
 
+def _season_assignments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Style clusters of every season's fifteen position cohorts, materialised once for reuse."""
+    return stable(kmeans.style_assignments_by_season(current.latest_rows(_raw(spark, data_dir))))
+
+
+def style_cluster_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each player's style cluster changes from one season's clustering to the next."""
+    return drift.cluster_drift(_season_assignments(spark, data_dir))
+
+
+def style_cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How alike each position's clusterings of consecutive seasons are (adjusted Rand index)."""
+    return drift.cluster_stability(_season_assignments(spark, data_dir))
+
+
 # --- stored tables ----------------------------------------------------------------
 
 def ingest_player_seasons(spark: SparkSession, data_dir: str, table_root: str | None = None,

@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from pitchlens.functions.columns import position_tokens
 from pitchlens.operators.current import latest_rows
 from pitchlens.schema import SCORE_SEASON, TRAIN_SEASON
 from pitchlens.sqltext import LATEST_CTE, PROFILE_SQL
@@ -74,6 +75,30 @@ def league_transition_matrix(raw: DataFrame) -> DataFrame:
             .agg(F.count("*").alias("players")))
 
 
+def position_changes(raw: DataFrame) -> DataFrame:
+    """Players whose listed positions change from one season to the next.
+
+    For every pair of consecutive seasons of a player, compares the position
+    tokens (split at each comma and the white space after it, compared
+    exactly): ``gained`` holds the tokens of season s + 1 missing in s, in
+    their listed order, and ``lost`` the tokens of s missing in s + 1, each
+    once; ``main_changed`` tells whether the first listed position differs.
+    Only pairs where something changed are returned:
+    ``(player_id, fifa_version, positions, next_positions, gained, lost, main_changed)``.
+    """
+    paired = with_next_season(latest_rows(raw), ["player_positions"])
+    before = position_tokens("player_positions")
+    after = position_tokens("next_player_positions")
+    # array_except keeps the first array's order and drops repeats.
+    gained = F.array_except(after, before)
+    lost = F.array_except(before, after)
+    main_changed = before.getItem(0) != after.getItem(0)
+    out = paired.select("player_id", "fifa_version", F.col("player_positions").alias("positions"),
+                        F.col("next_player_positions").alias("next_positions"), gained.alias("gained"),
+                        lost.alias("lost"), main_changed.alias("main_changed"))
+    return out.filter((F.size("gained") > 0) | (F.size("lost") > 0) | F.col("main_changed"))
+
+
 _PAIRS = f"""WITH {LATEST_CTE},
 pairs AS (SELECT a.*, b.league_level AS next_league_level, b.overall AS next_overall,
                  b.potential AS next_potential
@@ -106,3 +131,16 @@ LEAGUE_TRANSITION_MATRIX_SQL = f"""{_PAIRS}
 SELECT fifa_version, league_level AS level_from, next_league_level AS level_to,
        CAST(count(*) AS BIGINT) AS players
 FROM pairs GROUP BY ALL"""
+
+# Reference SQL: consecutive-season pairs whose position tokens or first position differ.
+POSITION_CHANGES_SQL = f"""WITH {LATEST_CTE},
+pairs AS (SELECT a.player_id, a.fifa_version, a.player_positions AS positions, b.player_positions AS next_positions,
+                 string_split_regex(a.player_positions, ',\\s*') AS t0,
+                 string_split_regex(b.player_positions, ',\\s*') AS t1
+          FROM latest a JOIN latest b ON a.player_id = b.player_id AND b.fifa_version = a.fifa_version + 1),
+diff AS (SELECT player_id, fifa_version, positions, next_positions,
+                list_filter(t1, lambda x, i: NOT list_contains(t0, x) AND list_position(t1, x) = i) AS gained,
+                list_filter(t0, lambda x, i: NOT list_contains(t1, x) AND list_position(t0, x) = i) AS lost,
+                t0[1] <> t1[1] AS main_changed
+         FROM pairs)
+SELECT * FROM diff WHERE len(gained) > 0 OR len(lost) > 0 OR main_changed"""

@@ -108,6 +108,11 @@ def league_transition_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return seasons.league_transition_matrix(_raw(spark, data_dir))
 
 
+def position_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Players whose listed positions change between consecutive seasons: tokens gained and lost."""
+    return seasons.position_changes(_raw(spark, data_dir))
+
+
 # --- features ---------------------------------------------------------------------
 
 def typed_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,3 +177,27 @@ def test_style_vector_missing_policies(spark):
 def test_position_tokens_keep_case_and_blanks(spark):
     df = spark.createDataFrame([("CM,  ST",)], "p string")
     assert df.select(position_tokens("p")).first()[0] == ["CM", "ST"]
+
+
+def test_position_changes_compare_tokens_and_first_position(spark):
+    # Made-up position lists: reordered only, a repeated token, odd token forms, a skipped season,
+    # an older update that must not count, and an unchanged pair.
+    lists = {(1, 21, 1): "CM, ST", (1, 22, 1): "ST, CM",
+             (2, 21, 1): "LW", (2, 22, 1): "LW, LW, LWB",
+             (3, 21, 1): "ST", (3, 22, 1): "ST ", (3, 23, 1): "lw",
+             (4, 20, 1): "CB", (4, 22, 1): "GK",
+             (5, 21, 1): "CB", (5, 22, 1): "GK", (5, 22, 2): "CB, RB",
+             (6, 21, 1): "CAM", (6, 22, 1): "CAM"}
+    raw = _raw(spark, [(p, s, u, 1, "N", 60) for (p, s, u) in lists]).drop("player_positions")
+    pos = spark.createDataFrame([(p, s, u, t) for (p, s, u), t in lists.items()],
+                                "player_id bigint, fifa_version int, fifa_update int, player_positions string")
+    raw = raw.join(pos, ["player_id", "fifa_version", "fifa_update"]).select(*PLAYER_SEASONS_SCHEMA.fieldNames())
+    got = {(r.player_id, r.fifa_version): (r.gained, r.lost, r.main_changed)
+           for r in seasons.position_changes(raw).collect()}
+    assert got == {
+        (1, 21): ([], [], True),
+        (2, 21): (["LWB"], [], False),
+        (3, 21): (["ST "], ["ST"], True),
+        (3, 22): (["lw"], ["ST "], True),
+        (5, 21): (["RB"], [], False),
+    }

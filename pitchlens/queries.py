@@ -364,6 +364,11 @@ def approx_top_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
     return similarity.approx_top_similar_players(_season(spark, data_dir))
 
 
+def historical_comparables(spark: SparkSession, data_dir: str, season: int = SCORE_SEASON) -> DataFrame:
+    """The 20 earlier player-seasons most like each player of ``season``, the player's own excluded."""
+    return similarity.historical_comparables(current.latest_rows(_raw(spark, data_dir)), season)
+
+
 def top_similar_players_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest players of every player in every season, for comparisons along a career."""
     return similarity.top_similar_players_by_season(current.latest_rows(_raw(spark, data_dir)))

@@ -369,6 +369,12 @@ def historical_comparables(spark: SparkSession, data_dir: str, season: int = SCO
     return similarity.historical_comparables(current.latest_rows(_raw(spark, data_dir)), season)
 
 
+def comparables_projection(spark: SparkSession, data_dir: str, season: int = SCORE_SEASON) -> DataFrame:
+    """Each player's projected next-season development, from how its historical comparables developed."""
+    latest = stable(current.latest_rows(_raw(spark, data_dir)))
+    return similarity.comparables_projection(similarity.historical_comparables(latest, season), latest, season)
+
+
 def top_similar_players_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 20 nearest players of every player in every season, for comparisons along a career."""
     return similarity.top_similar_players_by_season(current.latest_rows(_raw(spark, data_dir)))

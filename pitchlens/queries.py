@@ -238,6 +238,12 @@ def top_similar_players_all(spark: SparkSession, data_dir: str, path: str | None
         .select("target_id", "rank", "player_id", "distance")
 
 
+def peer_value_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each season-23 player's market value against the values of its 20 nearest players."""
+    season = stable(_season(spark, data_dir))
+    return similarity.peer_value_benchmark(similarity.top_similar_players(season), season)
+
+
 def top_similar_players(spark: SparkSession, data_dir: str, player_ids: list[int] | None = None) -> DataFrame:
     """The 20 nearest players of the given ids (by default every validly requested id)."""
     log = tables.scout_requests(spark, data_dir)

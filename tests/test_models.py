@@ -79,8 +79,32 @@ def clustered(spark, raw01):
 
 def test_clusters_obey_count_and_nearest_mean_laws(clustered):
     season, assignments = clustered
-    members = kmeans.cohort_features(season).toPandas()
-    labels = assignments.toPandas()
+    _assert_cluster_laws(kmeans.cohort_features(season).toPandas(), assignments.toPandas())
+
+
+def test_distributed_fits_obey_the_same_laws(clustered):
+    season, _ = clustered
+    # No cohort fits the in-task bound, so every fit goes through MLlib.
+    both = kmeans.style_assignments(season, positions=["CB", "ST"], local_fit_rows=0)
+    _assert_cluster_laws(kmeans.cohort_features(season, ["CB", "ST"]).toPandas(), both.toPandas())
+
+
+def test_local_kmeans_separates_groups_and_handles_repeats():
+    rng = np.random.default_rng(7)
+    # Made-up points: three tight, far-apart groups of 30.
+    x = np.concatenate([rng.normal(c, 0.1, size=(30, 4)) for c in (0.0, 10.0, 20.0)])
+    labels = kmeans.local_kmeans(x, 3, seed=1)
+    assert [len(set(labels[i:i + 30])) for i in (0, 30, 60)] == [1, 1, 1]
+    assert len(set(labels)) == 3
+    # Fewer distinct rows than k: at most as many clusters as distinct rows.
+    repeated = np.repeat(np.array([[1.0, 2.0], [5.0, 5.0]]), 20, axis=0)
+    labels = kmeans.local_kmeans(repeated, 4, seed=1)
+    assert len(set(labels)) == 2 and len(set(labels[:20])) == 1
+    # The same rows and seed give the same labels.
+    assert np.array_equal(kmeans.local_kmeans(x, 5, seed=1), kmeans.local_kmeans(x, 5, seed=1))
+
+
+def _assert_cluster_laws(members, labels):
     merged = members.merge(labels, on=["player_id", "position"])
     assert len(merged) == len(members) == len(labels)
     for pos, grp in merged.groupby("position"):

@@ -17,7 +17,7 @@ from pitchlens.operators import current, drift, evaluation, features, players, q
 from pitchlens.models import forest, kmeans
 from pitchlens.plans import forecast_job, style_search
 from pitchlens.plans import tables as plan_tables
-from pitchlens.schema import FORECAST_FEATURES, PROFILE_COLUMNS, SCORE_SEASON, TRAIN_SEASON
+from pitchlens.schema import FORECAST_FEATURES, PROFILE_COLUMNS, SCORE_SEASON, STYLE_RATINGS, TRAIN_SEASON
 from pitchlens.session import stable, work_dir
 from pitchlens.sources import tables
 
@@ -240,7 +240,8 @@ def top_similar_players_all(spark: SparkSession, data_dir: str, path: str | None
 
 def peer_value_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season-23 player's market value against the values of its 20 nearest players."""
-    season = stable(_season(spark, data_dir))
+    # Only the columns both steps read are materialised.
+    season = stable(_season(spark, data_dir).select("player_id", "player_positions", "value_eur", *STYLE_RATINGS))
     return similarity.peer_value_benchmark(similarity.top_similar_players(season), season)
 
 
@@ -377,7 +378,9 @@ def historical_comparables(spark: SparkSession, data_dir: str, season: int = SCO
 
 def comparables_projection(spark: SparkSession, data_dir: str, season: int = SCORE_SEASON) -> DataFrame:
     """Each player's projected next-season development, from how its historical comparables developed."""
-    latest = stable(current.latest_rows(_raw(spark, data_dir)))
+    # Only the columns the search and the projection read are materialised.
+    latest = stable(current.latest_rows(_raw(spark, data_dir)).select(
+        "player_id", "fifa_version", "player_positions", "overall", "potential", "league_level", *STYLE_RATINGS))
     return similarity.comparables_projection(similarity.historical_comparables(latest, season), latest, season)
 
 

@@ -15,7 +15,7 @@ RELATIONAL = [
     "style_vector", "index_positions", "describe_columns", "describe_by_season",
     "validate_player_seasons", "renamed_players", "update_conflicts", "late_arrivals",
     "approx_rating_quantiles", "cohort_style_profiles", "parse_scout_requests", "player_lookup",
-    "player_season_history",
+    "player_season_history", "position_changes", "style_cluster_drift", "style_cluster_stability",
 ]
 FORBIDDEN = ["BatchEvalPython", "ArrowEvalPython", "CartesianProduct", "BroadcastNestedLoopJoin"]
 
@@ -48,3 +48,11 @@ def test_nearest_search_emits_no_pair_rows_by_join(spark, sf001):
     for op in ["CartesianProduct", "BroadcastNestedLoopJoin"]:
         assert op not in plan
     assert "FlatMapGroupsInPandas" in plan
+
+
+@pytest.mark.parametrize("name", ["top_similar_players_by_season", "historical_comparables",
+                                  "comparables_projection", "peer_value_benchmark"])
+def test_searches_over_seasons_and_values_form_no_pairs_by_join(spark, sf001, name):
+    plan = _plan(getattr(queries, name)(spark, sf001))
+    for op in ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]:
+        assert op not in plan, f"{name} plans {op}"

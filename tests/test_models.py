@@ -89,6 +89,18 @@ def test_distributed_fits_obey_the_same_laws(clustered):
     _assert_cluster_laws(kmeans.cohort_features(season, ["CB", "ST"]).toPandas(), both.toPandas())
 
 
+def test_mixed_paths_route_by_cohort_size(clustered):
+    season, _ = clustered
+    members = kmeans.cohort_features(season).toPandas()
+    sizes = members.groupby("position").size().sort_values()
+    # A bound between the smallest and largest fitted cohort sends some cohorts to each path.
+    fitted = sizes[sizes >= 20]
+    bound = int(fitted.iloc[len(fitted) // 2])
+    assert fitted.min() <= bound < fitted.max()
+    mixed = kmeans.style_assignments(season, local_fit_rows=bound)
+    _assert_cluster_laws(members, mixed.toPandas())
+
+
 def test_local_kmeans_separates_groups_and_handles_repeats():
     rng = np.random.default_rng(7)
     # Made-up points: three tight, far-apart groups of 30.

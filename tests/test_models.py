@@ -101,6 +101,12 @@ def test_mixed_paths_route_by_cohort_size(clustered):
     _assert_cluster_laws(members, mixed.toPandas())
 
 
+def test_clusters_obey_the_laws_on_odd_rows(spark, odd_dir):
+    season = current.season_snapshot(tables.player_seasons(spark, odd_dir))
+    members = kmeans.cohort_features(season, None).toPandas()
+    _assert_cluster_laws(members, kmeans.style_assignments(season, positions=None).toPandas())
+
+
 def test_local_kmeans_separates_groups_and_handles_repeats():
     rng = np.random.default_rng(7)
     # Made-up points: three tight, far-apart groups of 30.

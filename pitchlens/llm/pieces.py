@@ -27,7 +27,9 @@ from sentencepiece import sentencepiece_model_pb2
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
 # Encoded words that a Python worker keeps.
-MEMORY_WORDS = 600_000
+MEMORY_WORDS = 300_000
+# Texts whose ids are handed on together.
+SLICE_TEXTS = 500
 UNIGRAM, BPE = 1, 2
 NORMAL, USER_DEFINED, BYTE = 1, 4, 6
 
@@ -82,12 +84,16 @@ class Transducer:
                     self.halves[piece] = (parts[0], parts[1])
                 elif len(piece) > 1:  # merging never gives this piece
                     del self.ids[piece]
-        # True for each piece, False for what only begins one.
-        self.arcs = {p[:i]: False for p in self.ids for i in range(1, len(p))} | dict.fromkeys(self.ids, True)
+        # The id of each piece, -1 for what only begins one.
+        self.arcs = {p[:i]: -1 for p in self.ids for i in range(1, len(p))} | self.ids
+        self.pieces = [p.piece for p in proto.pieces]
+        self.lengths = [len(p) for p in self.pieces]
+        # Stands for the start of a text and for characters without a piece; neither merges with anything.
+        self.start = len(self.pieces)
         self.key = hashlib.sha256(model).digest()
 
     @property
-    def apart(self) -> dict[tuple[str, str], bool]:
+    def apart(self) -> dict[int, bool]:
         """Pairs of pieces already looked into, shared by the tasks of a Python worker."""
         return _kept(self.key + b"pairs")
 
@@ -128,53 +134,54 @@ class Transducer:
     def shortest_path(self, text: str) -> bytes:
         """Ids along the best path through the lattice of normalised ``text``."""
         last = self._only_path(text) if self.merges else self._lightest_path(text)
-        out, end, ids = array("i"), len(text), self.ids
+        out, end = array("i"), len(text)
         while end:
-            piece = last[end]
-            if piece in ids:
-                out.append(ids[piece])
+            i = last[end]
+            if i < self.start:
+                out.append(i)
+                end -= self.lengths[i]
             else:
-                out.extend([self.bytes[b] for b in reversed(piece.encode())])
-            end -= len(piece)
+                end -= 1
+                out.extend([self.bytes[b] for b in reversed(text[end].encode())])
         out.reverse()
         return out.tobytes()
 
-    def _only_path(self, text: str) -> list[str]:
+    def _only_path(self, text: str) -> list[int]:
         """The arc into each place where all weights are zero or infinite: each place has one finite path."""
-        get, apart, ids, n = self.arcs.get, self.apart, self.ids, len(text)
-        last = [""] * (n + 1)
+        get, apart, first, n = self.arcs.get, self.apart, self.start, len(text)
+        last = [first] + [-1] * n
         for start in range(n):
             before = last[start]
             for end in range(start + 1, n + 1):
-                piece = text[start:end]
-                whole = get(piece)
-                if whole is None:  # no piece begins like this
+                i = get(text[start:end])
+                if i is None:  # no piece begins like this
                     break
-                if whole and not last[end]:
-                    pair = before, piece
-                    if pair not in apart:
-                        apart[pair] = not before or self.stay_apart(before, piece)
-                    if apart[pair]:
-                        last[end] = piece
-            if not last[start + 1] and text[start] not in ids:
-                last[start + 1] = text[start]
+                if i >= 0 and last[end] < 0:
+                    pair = before * first + i
+                    known = apart.get(pair)
+                    if known is None:
+                        known = apart[pair] = before >= first or self.stay_apart(self.pieces[before], self.pieces[i])
+                    if known:
+                        last[end] = i
+            if last[start + 1] < 0:  # a character to be spelled in bytes
+                last[start + 1] = first
         return last
 
-    def _lightest_path(self, text: str) -> list[str]:
+    def _lightest_path(self, text: str) -> list[int]:
         """The arc into each place where pieces weigh their negative scores."""
         fallback = 10.0 - min(self.scores.values())
-        costs, last = [0.0] + [np.inf] * len(text), [""] * (len(text) + 1)
+        costs, last = [0.0] + [np.inf] * len(text), [self.start] * (len(text) + 1)
         for start in range(len(text)):
             cost = costs[start]
             for end in range(start + 1, len(text) + 1):
                 piece = text[start:end]
-                whole = self.arcs.get(piece)
-                if whole is None:
+                i = self.arcs.get(piece)
+                if i is None:
                     break
-                if whole and cost - self.scores[piece] < costs[end]:
-                    costs[end], last[end] = cost - self.scores[piece], piece
+                if i >= 0 and cost - self.scores[piece] < costs[end]:
+                    costs[end], last[end] = cost - self.scores[piece], i
             if text[start] not in self.ids and cost + fallback < costs[start + 1]:
-                costs[start + 1], last[start + 1] = cost + fallback, text[start]
+                costs[start + 1], last[start + 1] = cost + fallback, self.start
         return last
 
     def word(self, text: str, memory: dict[str, bytes]) -> bytes:
@@ -211,25 +218,49 @@ class Transducer:
         return text[1:] if self.prefix and text[:1] == " " else text
 
 
+def _slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+    """The rows of Spark's batches in smaller ones, so that fewer results wait in memory."""
+    for batch in batches:
+        for at in range(0, len(batch), SLICE_TEXTS):
+            yield batch.iloc[at:at + SLICE_TEXTS]
+
+
 def encoder(model: bytes | None = None) -> Callable[[Column], Column]:
     """A function from a text column to its ids as array<int>; null and empty texts have none."""
     transducer = Transducer(model or default_model())
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for texts in batches:
+        for texts in _slices(batches):
             yield pd.Series([np.frombuffer(transducer.encode(t or ""), np.int32) for t in texts], dtype=object)
 
     return encode
 
 
+def checked_encoder(model: bytes | None = None) -> Callable[[Column], Column]:
+    """Like ``encoder``, but gives ``ids`` and ``restored``: whether decoding them gives the text back.
+
+    Both happen in one pass, so that a task holds one memory of words and no ids cross over twice.
+    """
+    transducer = Transducer(model or default_model())
+
+    @F.pandas_udf("ids array<int>, restored boolean")
+    def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        for texts in _slices(batches):
+            ids = [np.frombuffer(transducer.encode(t or ""), np.int32) for t in texts]
+            same = [transducer.decode(i.tolist()) == (t or "").replace(SPACE, " ") for i, t in zip(ids, texts, strict=True)]
+            yield pd.DataFrame({"ids": ids, "restored": same})
+
+    return encode
+
+
 def decoder(model: bytes | None = None) -> Callable[[Column], Column]:
     """A function from a column of ids to the text; a space mark in the original text comes back as a space."""
     transducer = Transducer(model or default_model())
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        for ids in batches:
+        for ids in _slices(batches):
             yield pd.Series(["" if i is None else transducer.decode(i.tolist()) for i in ids], dtype=object)
 
     return decode

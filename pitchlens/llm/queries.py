@@ -45,11 +45,9 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def encoded_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """SentencePiece ids of each document, and whether decoding them gives the text back."""
-    text = F.coalesce("text", F.lit(""))
     encoded = read_table(spark, data_dir, "documents").select(
-        "doc_id", text.alias("text"), pieces.encoder()(text).alias("ids"))
-    return encoded.select("doc_id", F.size("ids").cast("long").alias("n_ids"), "ids",
-                          (pieces.decoder()(F.col("ids")) == F.translate("text", pieces.SPACE, " ")).alias("restored"))
+        "doc_id", pieces.checked_encoder()(F.col("text")).alias("encoded"))
+    return encoded.select("doc_id", F.size("encoded.ids").cast("long").alias("n_ids"), "encoded.ids", "encoded.restored")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -179,14 +179,14 @@ class ToxicityModel:
 
 
 def _log_odds(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
-    odds = np.log((toxic + PRIOR_DOCUMENTS * share) / (clean + PRIOR_DOCUMENTS * (1 - share))) - np.log(share / (1 - share))
+    odds = np.log((toxic + PRIOR_DOCUMENTS * share) / (clean + PRIOR_DOCUMENTS * (1 - share))) - float(np.log(share / (1 - share)))
     return np.clip(np.round(odds * SCALE), -127, 127).astype(np.int8)
 
 
 def fit(texts: list[bytes], toxic: np.ndarray, seed: int = 1) -> ToxicityModel:
     """A model from labelled texts; with one class only it gives every text that class's score."""
     toxic = np.asarray(toxic, bool)
-    share = toxic.mean() if len(toxic) else 0.0
+    share = float(toxic.mean()) if len(toxic) else 0.0
     weights = initial_weights(seed)
     if share in (0.0, 1.0):
         flat = np.zeros(1 << TABLE_BITS, np.int8)
@@ -206,6 +206,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, seed: int = 1) -> ToxicityModel:
     parts = [_windows(_inputs(h, own_words[int(y)], own_runs[int(y)])) for h, y in zip(hashed, toxic, strict=True)]
     x, length = (np.concatenate(part) for part in zip(*parts, strict=True))
     first = np.cumsum([0] + [len(p[0]) for p in parts])[:-1]
+    del hashed, tables
 
     random = np.random.default_rng(seed)
     mean = {k: np.zeros_like(v) for k, v in weights.items()}

@@ -12,9 +12,9 @@ from pyspark.sql import functions as F
 from pitchlens.schema import POTENTIAL_THRESHOLD
 
 # A decimal number: optional sign, digits, optional fraction, optional exponent.
-NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?$"
+NUMBER_PATTERN = r"^[+-]?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
 # A typed player reference: ASCII digits, optionally followed by ".0".
-PLAYER_REF_PATTERN = r"^[0-9]+(\.0)?$"
+PLAYER_REF_PATTERN = r"^[0-9]+(\.0)?\z"
 # Position lists split at a comma and any white space that follows it.
 POSITION_SEPARATOR = r",\s*"
 # White space trimmed from a typed player reference.

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from pitchlens.functions.columns import parse_money
+from pitchlens.functions.columns import parse_money, position_tokens
 from pitchlens.schema import SCORE_SEASON
 from pitchlens.sqltext import LATEST_CTE, money
 
@@ -23,7 +23,7 @@ def club_squad_profiles(season_rows: DataFrame, clubs: DataFrame) -> DataFrame:
                    F.avg(F.col("overall").cast("double")).alias("mean_overall"),
                    F.avg(F.col("age").cast("double")).alias("mean_age"),
                    F.avg(parse_money("value_eur")).alias("mean_value_eur"),
-                   F.count_if(F.col("player_positions") == "GK").alias("goalkeepers")))
+                   F.count_if(F.array_contains(position_tokens(), "GK")).alias("goalkeepers")))
     ref = clubs.select("club_team_id", "club_name", "league_name", "league_level")
     return (squads.join(ref, "club_team_id", "left")
             .select("club_team_id", "club_name", "league_name", "league_level", "squad_size",
@@ -34,7 +34,7 @@ def club_squad_profiles(season_rows: DataFrame, clubs: DataFrame) -> DataFrame:
 CLUB_SQUAD_PROFILES_SQL = f"""WITH {LATEST_CTE},
 sq AS (SELECT club_team_id, CAST(count(*) AS BIGINT) AS squad_size, avg(overall) AS mean_overall,
               avg(age) AS mean_age, avg({money('value_eur', 'v').rsplit(' AS ', 1)[0]}) AS mean_value_eur,
-              CAST(count_if(player_positions = 'GK') AS BIGINT) AS goalkeepers
+              CAST(count_if(list_contains(string_split_regex(player_positions, ',\\s*'), 'GK')) AS BIGINT) AS goalkeepers
        FROM latest WHERE fifa_version = {SCORE_SEASON} AND club_team_id IS NOT NULL GROUP BY club_team_id)
 SELECT sq.club_team_id, c.club_name, c.league_name, c.league_level, sq.squad_size, sq.mean_overall,
        sq.mean_age, sq.mean_value_eur, sq.goalkeepers

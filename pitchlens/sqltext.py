@@ -41,7 +41,7 @@ RATINGS_SQL = ", ".join(STYLE_RATINGS)
 
 def money(column: str, alias: str | None = None) -> str:
     """SQL for money text trimmed and read as a double, NULL otherwise."""
-    pattern = NUMBER_PATTERN.strip("^$")
+    pattern = NUMBER_PATTERN.removeprefix("^").removesuffix(r"\z")
     expr = (f"CASE WHEN regexp_full_match(trim({column}), '{pattern}') "
             f"THEN CAST(trim({column}) AS DOUBLE) END")
     return f"{expr} AS {alias or column}"

@@ -201,3 +201,19 @@ def test_position_changes_compare_tokens_and_first_position(spark):
         (3, 22): (["lw"], ["ST "], True),
         (5, 21): (["RB"], [], False),
     }
+
+
+def test_number_before_a_line_break_is_other_text(spark):
+    from pitchlens.functions.columns import parse_money
+
+    rows = spark.createDataFrame([("12\n",), ("12",)], "value_eur string")
+    assert [r[0] for r in rows.select(parse_money("value_eur")).collect()] == [None, 12.0]
+
+
+def test_goalkeepers_with_a_second_position_count(spark):
+    from pyspark.sql import functions as F
+
+    from pitchlens.functions.columns import position_tokens
+
+    rows = spark.createDataFrame([("GK, CB",), ("CB",), ("GK",)], "player_positions string")
+    assert rows.select(F.count_if(F.array_contains(position_tokens(), "GK"))).first()[0] == 2

@@ -3,9 +3,9 @@
 MLlib trains the forest with distributed split statistics, so training
 rows never gather on one machine. A seed alone does not make a fit
 repeatable, since tree sampling depends on how rows are partitioned, so
-the training rows are hash-partitioned by ``player_id`` into a fixed
-number of partitions and sorted within them before the fit: the same data
-and settings then give the same model whatever the input layout.
+the training rows are hash-partitioned by ``player_id`` into the session's
+number of shuffle partitions and sorted within them before the fit: the same
+data and settings then give the same model whatever the input layout.
 """
 
 from __future__ import annotations
@@ -21,8 +21,6 @@ from pitchlens.schema import FORECAST_FEATURES
 
 NUM_TREES = 10
 DEFAULT_SEED = 2023
-# Partitions of the training rows during a fit; fixed so refits are repeatable.
-FIT_PARTITIONS = 8
 
 
 def forest_pipeline(label: str = "league_level", features: list[str] = FORECAST_FEATURES,
@@ -34,13 +32,14 @@ def forest_pipeline(label: str = "league_level", features: list[str] = FORECAST_
     return Pipeline(stages=[assembler, forest])
 
 
-def canonical_layout(rows: DataFrame, partitions: int = FIT_PARTITIONS) -> DataFrame:
-    """Rows hash-partitioned by player_id into a fixed count and sorted within each partition."""
+def canonical_layout(rows: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Rows hash-partitioned by player_id (by default as the session shuffles) and sorted within each partition."""
+    partitions = partitions or int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return rows.repartition(partitions, "player_id").sortWithinPartitions("player_id", "fifa_version")
 
 
 def fit_forecast(training_rows: DataFrame, label: str = "league_level", seed: int = DEFAULT_SEED,
-                 num_trees: int = NUM_TREES, partitions: int = FIT_PARTITIONS, **forest_params) -> PipelineModel:
+                 num_trees: int = NUM_TREES, partitions: int | None = None, **forest_params) -> PipelineModel:
     """Fit the forest on imputed training rows (player_id, fifa_version, the features, the label)."""
     cols = ["player_id", "fifa_version", *FORECAST_FEATURES] + ([label] if label not in FORECAST_FEATURES else [])
     data = canonical_layout(training_rows.select(*cols), partitions).persist(StorageLevel.MEMORY_AND_DISK)

@@ -49,9 +49,9 @@ def training_rows(raw: DataFrame, target: str = "same_season", season: int = TRA
     if target == "same_season":
         return rows
     if target == "next_season":
-        labels = seasons.next_season_label(raw).filter(
-            (F.col("fifa_version") == season) & F.col("next_league_level").isNotNull())
-        return rows.join(labels.select("player_id", F.col("next_league_level").cast("double")), "player_id")
+        labels = seasons.next_season_outcome(raw, season, season + 1).filter(F.col("league_level").isNotNull())
+        return rows.join(labels.select("player_id", F.col("league_level").cast("double").alias("next_league_level")),
+                         "player_id")
     raise ValueError(f"target must be same_season or next_season, not {target!r}")
 
 

@@ -10,7 +10,6 @@ forecast, season 23 is scored and searched.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from pitchlens.operators import clubs as club_views
 from pitchlens.operators import current, drift, evaluation, features, players, quality, requests, seasons, similarity
@@ -309,27 +308,25 @@ def style_clusters(spark: SparkSession, data_dir: str, path: str | None = None)
 def assign_style_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every cohort player assigned to the nearest fitted centroid of its position."""
     season = _season(spark, data_dir)
-    cents = style_search.fit_style_clusters(season)
+    # Stored first: the search reads the centroids several times, and each would fit them again.
+    cents = stable(style_search.fit_style_clusters(season))
     return kmeans.assign_to_centroids(season, cents)
 
 
-def similar_players(spark: SparkSession, data_dir: str, player_id: int,
-                    assignments_path: str | None = None) -> DataFrame:
+def store_token_clusters(spark: SparkSession, data_dir: str, path: str | None = None) -> str:
+    """Cluster the cohort of every token once for ``similar_players``; returns the folder of the assignments."""
+    path = path or work_dir(spark, "style_clusters")
+    style_search.build_style_clusters(_season(spark, data_dir), path, positions=None)
+    return path
+
+
+def similar_players(spark: SparkSession, data_dir: str, player_id: int, assignments_path: str) -> DataFrame:
     """Cards of the players sharing the target's style cluster in the cohort of any of its tokens.
 
-    With stored assignments the search reads them; otherwise only the
-    cohorts of the target's own tokens are clustered.
+    Reads the assignments that ``store_token_clusters`` stored; nothing is fitted here.
     """
-    season = _season(spark, data_dir)
-    if assignments_path is not None:
-        assignments = spark.read.parquet(assignments_path)
-    else:
-        mine = players.split_positions(season.filter(F.col("player_id") == player_id)).first()
-        tokens = sorted(set(mine["positions"])) if mine else []
-        if not tokens:
-            return players.similarity_card(season.limit(0))
-        assignments = kmeans.style_assignments(season, positions=tokens)
-    return style_search.similar_players(assignments, season, player_id)
+    assignments = spark.read.parquet(assignments_path)
+    return style_search.similar_players(assignments, _season(spark, data_dir), player_id)
 
 
 def batch_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -82,23 +82,17 @@ def test_clusters_obey_count_and_nearest_mean_laws(clustered):
     _assert_cluster_laws(kmeans.cohort_features(season).toPandas(), assignments.toPandas())
 
 
-def test_distributed_fits_obey_the_same_laws(clustered):
+def test_a_fit_that_does_not_settle_is_an_error(clustered):
     season, _ = clustered
-    # No cohort fits the in-task bound, so every fit goes through MLlib.
-    both = kmeans.style_assignments(season, positions=["CB", "ST"], local_fit_rows=0)
-    _assert_cluster_laws(kmeans.cohort_features(season, ["CB", "ST"]).toPandas(), both.toPandas())
+    with pytest.raises(RuntimeError, match="did not settle"):
+        kmeans.style_assignments(season, positions=["CB"], max_iter=1)
 
 
-def test_mixed_paths_route_by_cohort_size(clustered):
-    season, _ = clustered
-    members = kmeans.cohort_features(season).toPandas()
-    sizes = members.groupby("position").size().sort_values()
-    # A bound between the smallest and largest fitted cohort sends some cohorts to each path.
-    fitted = sizes[sizes >= 20]
-    bound = int(fitted.iloc[len(fitted) // 2])
-    assert fitted.min() <= bound < fitted.max()
-    mixed = kmeans.style_assignments(season, local_fit_rows=bound)
-    _assert_cluster_laws(members, mixed.toPandas())
+def test_a_cohort_clusters_alike_whatever_else_is_requested(clustered):
+    season, assignments = clustered
+    alone = kmeans.style_assignments(season, positions=["CB"])
+    together = assignments.filter("position = 'CB'")
+    assert alone.count() == together.count() == alone.join(together, ["player_id", "position", "cluster"]).count()
 
 
 def test_clusters_obey_the_laws_on_odd_rows(spark, odd_dir):
@@ -107,19 +101,13 @@ def test_clusters_obey_the_laws_on_odd_rows(spark, odd_dir):
     _assert_cluster_laws(members, kmeans.style_assignments(season, positions=None).toPandas())
 
 
-def test_local_kmeans_separates_groups_and_handles_repeats():
-    rng = np.random.default_rng(7)
-    # Made-up points: three tight, far-apart groups of 30.
-    x = np.concatenate([rng.normal(c, 0.1, size=(30, 4)) for c in (0.0, 10.0, 20.0)])
-    labels = kmeans.local_kmeans(x, 3, seed=1)
-    assert [len(set(labels[i:i + 30])) for i in (0, 30, 60)] == [1, 1, 1]
-    assert len(set(labels)) == 3
-    # Fewer distinct rows than k: at most as many clusters as distinct rows.
-    repeated = np.repeat(np.array([[1.0, 2.0], [5.0, 5.0]]), 20, axis=0)
-    labels = kmeans.local_kmeans(repeated, 4, seed=1)
-    assert len(set(labels)) == 2 and len(set(labels[:20])) == 1
-    # The same rows and seed give the same labels.
-    assert np.array_equal(kmeans.local_kmeans(x, 5, seed=1), kmeans.local_kmeans(x, 5, seed=1))
+def test_players_with_equal_ratings_share_a_cluster(spark):
+    # Made-up cohort: 40 players with only two sets of ratings, fewer than its four clusters.
+    rows = [(i, "CB", [1.0, 2.0] if i < 20 else [5.0, 5.0]) for i in range(40)]
+    members = spark.createDataFrame(rows, "player_id bigint, position string, features array<double>")
+    found = {r["player_id"]: r["cluster"] for r in kmeans.fit_cohorts(members, ["position"]).collect()}
+    assert len(found) == 40
+    assert len({found[i] for i in range(20)}) == len({found[i] for i in range(20, 40)}) == 1
 
 
 def _assert_cluster_laws(members, labels):
@@ -194,10 +182,11 @@ def test_forecast_job_exports_one_csv_and_its_reports(spark, raw01):
         forecast_job.run_forecast(raw01, output_path=out)
 
 
-def test_targeted_search_agrees_with_the_full_clustering(spark, sf01, clustered):
+def test_search_reads_the_stored_clusters(spark, sf01, clustered):
     season, _ = clustered
-    full = kmeans.style_assignments(season, positions=None)
+    path = queries.store_token_clusters(spark, sf01)
+    full = kmeans.style_assignments(season, positions=None).cache()
     for pid in [r["player_id"] for r in season.orderBy(F.desc("player_id")).limit(3).collect()]:
-        one = {r["player_id"] for r in queries.similar_players(spark, sf01, pid).collect()}
+        one = {r["player_id"] for r in queries.similar_players(spark, sf01, pid, path).collect()}
         everyone = {r["player_id"] for r in style_search.similar_players(full, season, pid).collect()}
         assert one == everyone

@@ -68,10 +68,8 @@ class Transducer:
         self.bytes = {int(p.piece[1:-1], 16): i for i, p in enumerate(proto.pieces) if p.type == BYTE}
         if len(self.bytes) < 256:
             raise ValueError("the model has no byte fallback")
-        # Pieces hold no other neighbouring characters than these, so a text can be cut between any others.
-        self.tied = {p[i:i + 2] for p in self.ids for i in range(len(p) - 1)}
         # Words can be taken one by one if no piece has a space after another character.
-        self.by_word = not any(pair[1] == SPACE != pair[0] for pair in self.tied)
+        self.by_word = not any(SPACE in p.lstrip(SPACE) for p in self.ids)
         self.spelled = [b""] * len(proto.pieces)
         for piece, i in self.ids.items():
             self.spelled[i] = piece.replace(SPACE, " ").encode()
@@ -87,9 +85,14 @@ class Transducer:
         # The id of each piece, -1 for what only begins one.
         self.arcs = {p[:i]: -1 for p in self.ids for i in range(1, len(p))} | self.ids
         self.pieces = [p.piece for p in proto.pieces]
-        self.lengths = [len(p) for p in self.pieces]
-        # Stands for the start of a text and for characters without a piece; neither merges with anything.
+        # The last one stands for the start of a text and for characters without a piece; neither merges with anything.
         self.start = len(self.pieces)
+        self.lengths = [*map(len, self.pieces), 1]
+        # The longest piece that begins each piece, or spelling its first character if that is none; -1 if nothing does.
+        self.shorter = [-1] * (self.start + 1)
+        for piece, i in self.ids.items():
+            begins = (self.ids[piece[:n]] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.ids)
+            self.shorter[i] = next(begins, -1 if len(piece) == 1 else self.start)
         self.key = hashlib.sha256(model).digest()
 
     @property
@@ -97,7 +100,6 @@ class Transducer:
         """Pairs of pieces already looked into, shared by the tasks of a Python worker."""
         return _kept(self.key + b"pairs")
 
-
     def merged(self, text: str, to: int = 1) -> list[str]:
         """``text`` after merging its characters, the pair with the best score first, down to ``to`` parts."""
         parts = list(text)
@@ -133,42 +135,56 @@ class Transducer:
 
     def shortest_path(self, text: str) -> bytes:
         """Ids along the best path through the lattice of normalised ``text``."""
-        last = self._only_path(text) if self.merges else self._lightest_path(text)
-        out, end = array("i"), len(text)
-        while end:
-            i = last[end]
-            if i < self.start:
-                out.append(i)
-                end -= self.lengths[i]
+        path = self._only_path(text) if self.merges else self._lightest_path(text)
+        if self.start not in path:
+            return array("i", path).tobytes()
+        out, at = array("i"), 0
+        for i in path:
+            if i == self.start:
+                out.extend([self.bytes[b] for b in text[at].encode()])
             else:
-                end -= 1
-                out.extend([self.bytes[b] for b in reversed(text[end].encode())])
-        out.reverse()
+                out.append(i)
+            at += self.lengths[i]
         return out.tobytes()
 
     def _only_path(self, text: str) -> list[int]:
-        """The arc into each place where all weights are zero or infinite: each place has one finite path."""
-        get, apart, first, n = self.arcs.get, self.apart, self.start, len(text)
-        last = [first] + [-1] * n
-        for start in range(n):
-            before = last[start]
+        """The arcs of the path whose weights are all zero; all other paths weigh infinitely much.
+
+        Just one path without an infinite weight leads to any place. So a walk that takes
+        the longest piece first and backs up where it gets stuck enters no place twice.
+        """
+        get, apart, lengths, first, n = self.arcs.get, self.apart, self.lengths, self.start, len(text)
+        path, stuck, start, before = [], set(), 0, first
+        while start < n:
+            arc = first  # a character to be spelled in bytes, if no piece is found
             for end in range(start + 1, n + 1):
                 i = get(text[start:end])
                 if i is None:  # no piece begins like this
                     break
-                if i >= 0 and last[end] < 0:
-                    pair = before * first + i
+                if i >= 0:
+                    arc = i
+            while True:
+                if arc < 0:
+                    stuck.add(start)
+                    arc = path.pop()
+                    start -= lengths[arc]
+                    before = path[-1] if path else first
+                elif start + lengths[arc] not in stuck:
+                    pair = before * (first + 1) + arc
                     known = apart.get(pair)
                     if known is None:
-                        known = apart[pair] = before >= first or self.stay_apart(self.pieces[before], self.pieces[i])
+                        known = apart[pair] = (before == first or arc == first
+                                               or self.stay_apart(self.pieces[before], self.pieces[arc]))
                     if known:
-                        last[end] = i
-            if last[start + 1] < 0:  # a character to be spelled in bytes
-                last[start + 1] = first
-        return last
+                        break
+                arc = self.shorter[arc]
+            path.append(arc)
+            start += lengths[arc]
+            before = arc
+        return path
 
     def _lightest_path(self, text: str) -> list[int]:
-        """The arc into each place where pieces weigh their negative scores."""
+        """The arcs of the path with the smallest sum of weights, the pieces' negative scores."""
         fallback = 10.0 - min(self.scores.values())
         costs, last = [0.0] + [np.inf] * len(text), [self.start] * (len(text) + 1)
         for start in range(len(text)):
@@ -182,34 +198,23 @@ class Transducer:
                     costs[end], last[end] = cost - self.scores[piece], i
             if text[start] not in self.ids and cost + fallback < costs[start + 1]:
                 costs[start + 1], last[start + 1] = cost + fallback, self.start
-        return last
-
-    def word(self, text: str, memory: dict[str, bytes]) -> bytes:
-        """Ids of a normalised text, cut where no piece could join its parts."""
-        tied = self.tied
-        cuts = [i for i in range(1, len(text)) if text[i - 1:i + 1] not in tied]
-        if not cuts:
-            return self.shortest_path(text)
-        found = []
-        for a, b in pairwise([0, *cuts, len(text)]):
-            part = text[a:b]
-            if part not in memory:
-                memory[part] = self.shortest_path(part)
-            found.append(memory[part])
-        return b"".join(found)
+        path, end = [], len(text)
+        while end:
+            path.append(last[end])
+            end -= self.lengths[last[end]]
+        return path[::-1]
 
     def encode(self, text: str) -> bytes:
         if not text:
             return b""
         normal = self.prefix + text.replace(" ", SPACE)
-        memory = _kept(self.key)
         if not self.by_word:
-            return self.word(normal, memory)
-        found = []
+            return self.shortest_path(normal)
+        memory, found = _kept(self.key), []
         for word in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", normal):
             ids = memory.get(word)
             if ids is None:
-                ids = memory[word] = self.word(word, memory)
+                ids = memory[word] = self.shortest_path(word)
             found.append(ids)
         return b"".join(found)
 

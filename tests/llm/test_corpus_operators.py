@@ -99,6 +99,28 @@ def test_vector_search_finds_nearly_all(spark):
     assert neighbours.nearest_vectors(table.limit(0), table).count() == 0
 
 
+def test_unigram_pieces_agree_with_the_library():
+    import sentencepiece
+    from sentencepiece import sentencepiece_model_pb2
+
+    # A made-up model: a few pieces with scores, and all bytes.
+    model = sentencepiece_model_pb2.ModelProto()
+    model.trainer_spec.model_type, model.trainer_spec.byte_fallback = pieces.UNIGRAM, True
+    model.normalizer_spec.add_dummy_prefix = model.normalizer_spec.escape_whitespaces = True
+    model.normalizer_spec.remove_extra_whitespaces = False
+    model.pieces.add(piece="<unk>", score=0, type=2)
+    for value in range(256):
+        model.pieces.add(piece=f"<0x{value:02X}>", score=0, type=pieces.BYTE)
+    for piece, score in {"▁": -2.1, "a": -3.2, "b": -3.3, "ab": -4.9, "ba": -5.7, "▁ab": -6.1, "aba": -7.4}.items():
+        model.pieces.add(piece=piece, score=score, type=pieces.NORMAL)
+    data = model.SerializeToString()
+    library, own = sentencepiece.SentencePieceProcessor(model_proto=data), pieces.Transducer(data)
+    for text in ("ab", "abab aba", "baab  b", "a é b", "", "bbaabbab abbaba\n"):
+        ids = np.frombuffer(own.encode(text), np.int32).tolist()
+        assert ids == library.encode(text)
+        assert own.decode(ids) == text
+
+
 def test_pieces_agree_with_the_library_and_come_back():
     sentencepiece = pytest.importorskip("sentencepiece")
     if "TOKENIZER_DIR" not in os.environ:

@@ -193,20 +193,25 @@ def fit(texts: list[bytes], toxic: np.ndarray, seed: int = 1) -> ToxicityModel:
         weights["out"][:] = 0
         weights["base"][:] = 10 if share else -10
         return ToxicityModel(flat, flat, weights)
-    hashed = [_hashes(t) for t in texts]
+    # Texts are hashed twice, since their hashes take several times the room of the texts.
+    counts = np.zeros((2, 2, 1 << TABLE_BITS), np.float32)
+    for text, y in zip(texts, toxic, strict=True):
+        for kind, slots in enumerate(_hashes(text)[:2]):
+            counts[kind, int(y)][np.unique(slots)] += 1
     tables = []
-    for kind in (0, 1):
-        counts = np.zeros((2, 1 << TABLE_BITS), np.float32)
-        for h, y in zip(hashed, toxic, strict=True):
-            counts[int(y)][np.unique(h[kind])] += 1
+    for clean, bad in counts:
         # For training, a document's own label is taken out of the counts of what it holds.
-        tables.append((_log_odds(counts[1], counts[0], share), _log_odds(counts[1], np.maximum(counts[0] - 1, 0), share),
-                       _log_odds(np.maximum(counts[1] - 1, 0), counts[0], share)))
+        tables.append((_log_odds(bad, clean, share), _log_odds(bad, np.maximum(clean - 1, 0), share),
+                       _log_odds(np.maximum(bad - 1, 0), clean, share)))
+    del counts
     (words, *own_words), (runs, *own_runs) = tables
-    parts = [_windows(_inputs(h, own_words[int(y)], own_runs[int(y)])) for h, y in zip(hashed, toxic, strict=True)]
-    x, length = (np.concatenate(part) for part in zip(*parts, strict=True))
-    first = np.cumsum([0] + [len(p[0]) for p in parts])[:-1]
-    del hashed, tables
+    parts = [_windows(_inputs(_hashes(text), own_words[int(y)], own_runs[int(y)]))
+             for text, y in zip(texts, toxic, strict=True)]
+    sizes = [len(p[0]) for p in parts]
+    first = np.cumsum([0] + sizes)[:-1]
+    length = np.concatenate([p[1] for p in parts])
+    x = np.concatenate([p[0] for p in parts])
+    del parts, tables
 
     random = np.random.default_rng(seed)
     mean = {k: np.zeros_like(v) for k, v in weights.items()}
@@ -215,7 +220,7 @@ def fit(texts: list[bytes], toxic: np.ndarray, seed: int = 1) -> ToxicityModel:
     step = 0
     for _ in range(ROUNDS):
         # Each document is represented by its worst window so far.
-        order = np.lexsort((worst, np.repeat(np.arange(len(parts)), [len(p[0]) for p in parts])))
+        order = np.lexsort((worst, np.repeat(np.arange(len(sizes)), sizes)))
         chosen = order[np.r_[first[1:], len(x)] - 1]
         bad, good = chosen[toxic], chosen[~toxic]
         for _ in range(STEPS):
@@ -243,8 +248,8 @@ def fit_documents(documents: DataFrame, labels: DataFrame, id_col: str = "doc_id
               .select(F.col(id_col).alias("id"), (F.col(label) == 1).alias("toxic"))
               .orderBy(F.xxhash64("id"), "toxic").limit(most))
     rows = (documents.select(F.col(id_col).alias("id"), F.coalesce(F.col(text), F.lit("")).cast("binary").alias("text"))
-            .join(F.broadcast(chosen), "id").orderBy("id", "text", "toxic").toPandas())
-    return fit([bytes(t) for t in rows["text"]], rows["toxic"].to_numpy(bool))
+            .join(F.broadcast(chosen), "id").orderBy("id", "text", "toxic").toArrow())
+    return fit(rows["text"].to_pylist(), np.array(rows["toxic"].to_pylist(), bool))
 
 
 def scorer(model: ToxicityModel) -> Callable[[Column], Column]:

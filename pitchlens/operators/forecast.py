@@ -84,6 +84,20 @@ def batch_potential_lookup(potential_requests: DataFrame, predictions: DataFrame
             .select("request_id", *POTENTIAL_CARD_COLUMNS))
 
 
+def stored_forecast_answers(potential_requests: DataFrame, report: DataFrame, season_rows: DataFrame,
+                            threshold: float = POTENTIAL_THRESHOLD) -> DataFrame:
+    """Answers to potential-page requests from a stored forecast report, the predicted level beside each.
+
+    ``report`` holds ``player_id`` and ``prediction``, one row per player;
+    requests for players it does not hold get no answer.
+    """
+    pages = potential_page(report, season_rows, threshold).join(
+        report.select("player_id", F.col("prediction").alias("predicted_level")), "player_id")
+    rest = [c for c in POTENTIAL_CARD_COLUMNS if c != "player_id"]
+    return (potential_requests.select("request_id", "player_id").join(pages, "player_id")
+            .select("request_id", "player_id", "predicted_level", *rest))
+
+
 def potential_candidates(predictions: DataFrame, season_rows: DataFrame,
                          threshold: float = POTENTIAL_THRESHOLD, top_level: int = 1) -> DataFrame:
     """Players forecast at or below the threshold who are not in a top league now (NULL included)."""

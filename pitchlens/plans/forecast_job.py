@@ -21,6 +21,7 @@ from dataclasses import dataclass
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from pitchlens.functions.columns import potential_flag
 from pitchlens.models import forest
@@ -29,6 +30,9 @@ from pitchlens.schema import SCORE_SEASON, TRAIN_SEASON
 from pitchlens.session import stable
 from pitchlens.sources.csv import write_csv
 
+# What a stored report is read back for.
+STORED_PREDICTION = T.StructType([T.StructField("player_id", T.LongType()), T.StructField("prediction", T.DoubleType())])
+
 
 @dataclass
 class ForecastRun:

@@ -12,13 +12,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlens.operators import clubs as club_views
-from pitchlens.operators import current, drift, evaluation, features, players, quality, requests, seasons, similarity
+from pitchlens.operators import current, drift, evaluation, features, forecast, players, quality, requests, seasons, similarity
 from pitchlens.models import forest, kmeans
 from pitchlens.plans import forecast_job, style_search
 from pitchlens.plans import tables as plan_tables
 from pitchlens.schema import FORECAST_FEATURES, PROFILE_COLUMNS, SCORE_SEASON, STYLE_RATINGS, TRAIN_SEASON
 from pitchlens.session import stable, work_dir
-from pitchlens.sources import tables
+from pitchlens.sources import csv, tables
 
 
 def _raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -237,6 +237,12 @@ def top_similar_players_all(spark: SparkSession, data_dir: str, path: str | None
         .select("target_id", "rank", "player_id", "distance")
 
 
+def similar_player_cards(spark: SparkSession, data_dir: str, lists_path: str,
+                         player_ids: list[int] | None = None) -> DataFrame:
+    """Name, club, ratings and value of the players on the lists that ``top_similar_players_all`` stored."""
+    return similarity.similar_player_cards(spark.read.parquet(lists_path), _season(spark, data_dir), player_ids)
+
+
 def peer_value_benchmark(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each season-23 player's market value against the values of its 20 nearest players."""
     # Only the columns both steps read are materialised.
@@ -281,6 +287,14 @@ def forecast_potential(spark: SparkSession, data_dir: str, output_path: str | No
     return run.report
 
 
+def stored_forecast_answers(spark: SparkSession, data_dir: str, report_path: str) -> DataFrame:
+    """Every valid potential-page request answered from the report that ``forecast_potential`` stored."""
+    # The report is one file, and quoted text in it may hold line breaks.
+    report = csv.read_csv_typed(spark, report_path, forecast_job.STORED_PREDICTION, multi_line=True)
+    asked = requests.potential_requests(tables.scout_requests(spark, data_dir))
+    return forecast.stored_forecast_answers(asked, report, _season(spark, data_dir))
+
+
 def forecast_next_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Season-24 level forecast for every season-23 player, trained on season 22 -> 23."""
     return forecast_job.forecast_next_season(_raw(spark, data_dir))

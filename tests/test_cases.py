@@ -217,3 +217,22 @@ def test_goalkeepers_with_a_second_position_count(spark):
 
     rows = spark.createDataFrame([("GK, CB",), ("CB",), ("GK",)], "player_positions string")
     assert rows.select(F.count_if(F.array_contains(position_tokens(), "GK"))).first()[0] == 2
+
+
+def test_requests_answered_from_a_stored_report(spark, tmp_path):
+    from pitchlens.operators import forecast
+    from pitchlens.plans.forecast_job import STORED_PREDICTION
+
+    # Made-up report and season rows: a name with a line break, one with a trailing blank, a player not in the report.
+    path = str(tmp_path / "report")
+    csv.write_csv(spark.createDataFrame([(1, 1.5, "A\nB"), (2, 1.6, "C ")],
+                                        "player_id bigint, prediction double, short_name string"), path)
+    report = csv.read_csv_typed(spark, path, STORED_PREDICTION, multi_line=True)
+    season = spark.createDataFrame(
+        [(p, name, name, "ST", 70, 80, "5.0", "n/a", 20, None, None, "Peru") for p, name in ((1, "A\nB"), (2, "C "), (3, "D"))],
+        "player_id bigint, short_name string, long_name string, player_positions string, overall int, potential int,"
+        " value_eur string, wage_eur string, age int, club_name string, league_name string, nationality_name string")
+    asked = spark.createDataFrame([(10, 1), (11, 2), (12, 1), (13, 3), (14, 99)], "request_id bigint, player_id bigint")
+    got = {r.request_id: tuple(r)[1:] for r in forecast.stored_forecast_answers(asked, report, season).collect()}
+    first = (1, 1.5, 1, "A\nB", "A\nB", "ST", 70, 80, 5.0, None, 20, None, None, "Peru")
+    assert got == {10: first, 12: first, 11: (2, 1.6, 0, "C ", "C ", *first[5:])}

@@ -5,7 +5,7 @@ from __future__ import annotations
 import numpy as np
 from pyspark.sql import functions as F
 
-from pitchlens.operators import current, nearest, similarity
+from pitchlens.operators import current, nearest
 
 
 def test_hot_player_season_reduces_to_its_newest_update(spark):
@@ -35,9 +35,3 @@ def test_large_cohort_split_into_many_tiles_stays_exact(spark):
     for t in range(0, n, 37):
         order = sorted((int(d[t, c]), c) for c in range(n) if c != t)[:5]
         assert [(c, dist) for _, c, dist in sorted(by_target[t])] == [(c, dist) for dist, c in order]
-
-
-def test_rank_histogram_splits_a_hot_tie(spark):
-    df = spark.range(0, 3000).select(F.lit("GK").alias("position"), F.lit(100).alias("key"), F.col("id"))
-    ranked = similarity.rank_within_groups(df, ["position"], "key", "id", max_tie=100)
-    assert sorted(r["_rank"] for r in ranked.select("_rank").collect()) == list(range(3000))

@@ -28,6 +28,8 @@ PRIOR_DOCUMENTS = 10
 ROUNDS, STEPS, BATCH, RATE = 4, 60, 256, 0.01
 # Windows scored at once; bounds memory for texts of any length.
 CHUNK = 2_048
+# Table slots worked on at once, to keep temporary arrays small.
+SLOTS = 1 << 18
 
 _IN_WORD = np.array([chr(b).isalnum() or b >= 128 for b in range(256)])
 _ODD = np.uint32(2654435761)
@@ -178,9 +180,14 @@ class ToxicityModel:
         return _sigmoid(np.array(worst))
 
 
-def _log_odds(toxic: np.ndarray, clean: np.ndarray, share: float) -> np.ndarray:
-    odds = np.log((toxic + PRIOR_DOCUMENTS * share) / (clean + PRIOR_DOCUMENTS * (1 - share))) - float(np.log(share / (1 - share)))
-    return np.clip(np.round(odds * SCALE), -127, 127).astype(np.int8)
+def _log_odds(toxic: np.ndarray, clean: np.ndarray, share: float, less_toxic: int = 0, less_clean: int = 0) -> np.ndarray:
+    """Log odds of each table slot from its counts, each first lowered as given, but not below 0."""
+    odds = np.empty(len(toxic), np.int8)
+    for at in range(0, len(toxic), SLOTS):
+        t = np.maximum(toxic[at:at + SLOTS] - less_toxic, 0) + PRIOR_DOCUMENTS * share
+        c = np.maximum(clean[at:at + SLOTS] - less_clean, 0) + PRIOR_DOCUMENTS * (1 - share)
+        odds[at:at + SLOTS] = np.clip(np.round((np.log(t / c) - float(np.log(share / (1 - share)))) * SCALE), -127, 127)
+    return odds
 
 
 def fit(texts: list[bytes], toxic: np.ndarray, seed: int = 1) -> ToxicityModel:
@@ -193,17 +200,15 @@ def fit(texts: list[bytes], toxic: np.ndarray, seed: int = 1) -> ToxicityModel:
         weights["out"][:] = 0
         weights["base"][:] = 10 if share else -10
         return ToxicityModel(flat, flat, weights)
-    # Texts are hashed twice, since their hashes take several times the room of the texts.
-    counts = np.zeros((2, 2, 1 << TABLE_BITS), np.float32)
-    for text, y in zip(texts, toxic, strict=True):
-        for kind, slots in enumerate(_hashes(text)[:2]):
-            counts[kind, int(y)][np.unique(slots)] += 1
+    # Texts are hashed anew each time, since their hashes take several times the room of the texts.
     tables = []
-    for clean, bad in counts:
+    for kind in (0, 1):
+        clean, bad = counts = np.zeros((2, 1 << TABLE_BITS), np.float32)
+        for text, y in zip(texts, toxic, strict=True):
+            counts[int(y)][np.unique(_hashes(text)[kind])] += 1
         # For training, a document's own label is taken out of the counts of what it holds.
-        tables.append((_log_odds(bad, clean, share), _log_odds(bad, np.maximum(clean - 1, 0), share),
-                       _log_odds(np.maximum(bad - 1, 0), clean, share)))
-    del counts
+        tables.append([_log_odds(bad, clean, share, *own) for own in ((0, 0), (0, 1), (1, 0))])
+        del clean, bad, counts
     (words, *own_words), (runs, *own_runs) = tables
     parts = [_windows(_inputs(_hashes(text), own_words[int(y)], own_runs[int(y)]))
              for text, y in zip(texts, toxic, strict=True)]

@@ -44,12 +44,16 @@ def attach_short_name(predictions: DataFrame, raw: DataFrame, season: int | None
     return predictions.select("player_id", "prediction").join(names, "player_id")
 
 
-def forecast_report(predictions: DataFrame, season_rows: DataFrame) -> DataFrame:
-    """Predictions with the season profile, administrative columns dropped, money parsed."""
+def report_columns(predicted_rows: DataFrame) -> DataFrame:
+    """Season rows that carry their prediction, administrative columns dropped, money parsed."""
     cols = [parse_money(c).alias(c) if c in ("value_eur", "wage_eur") else F.col(c) for c in REPORT_COLUMNS]
-    return (predictions.select("player_id", "prediction")
-            .join(season_rows.select("player_id", *REPORT_COLUMNS), "player_id")
-            .select("player_id", "prediction", *cols))
+    return predicted_rows.select("player_id", "prediction", *cols)
+
+
+def forecast_report(predictions: DataFrame, season_rows: DataFrame) -> DataFrame:
+    """The report of stored predictions: ``report_columns`` of each player's season row."""
+    return report_columns(predictions.select("player_id", "prediction")
+                          .join(season_rows.select("player_id", *REPORT_COLUMNS), "player_id"))
 
 
 def potential_flags(predictions: DataFrame, threshold: float = POTENTIAL_THRESHOLD) -> DataFrame:

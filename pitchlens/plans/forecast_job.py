@@ -85,16 +85,19 @@ def run_forecast(raw: DataFrame, target: str = "same_season", seed: int = forest
     trained = forest.score(model, rows, ["player_id", "fifa_version", label])
     outcome = seasons.next_season_outcome(raw)
     pairs = evaluation.prediction_vs_outcome(trained, outcome)
-    season23 = current.season_snapshot(raw, SCORE_SEASON)
-    scores = forest.score(model, features.impute_scoring(features.forecast_inputs(season23)))
-    report = forecast.forecast_report(scores, season23)
+    # The unimputed row rides along, so the report needs no join back to the season's rows.
+    season23 = current.season_snapshot(raw, SCORE_SEASON).withColumn("_row", F.struct(*forecast.REPORT_COLUMNS))
+    scored = forest.score(model, features.impute_scoring(features.forecast_inputs(season23, ["_row"])),
+                          ["player_id", "fifa_version", "_row"])
+    # Materialised once: it is exported and returned.
+    report = stable(forecast.report_columns(scored.select("player_id", "prediction", "_row.*")))
     run = ForecastRun(
         model=model,
         fit=forest.fit_report(model, rows, label),
         training_summary=evaluation.describe_columns(trained, ["prediction"]),
         auc=evaluation.roc_auc(trained, F.col(label) > 0.5, F.col("prediction")),
         evaluation=evaluation.evaluate_predictions(pairs),
-        scores=scores,
+        scores=scored.drop("_row"),
         report=report,
     )
     # The report goes first: an existing report folder stops the job before anything is written.

@@ -38,6 +38,11 @@ def read_table(spark: SparkSession, root: str, seasons: list[int] | None = None)
     return ledger.read_current(spark, root, parts=parts)
 
 
+def _write_by_season(rows: DataFrame, folder: str) -> None:
+    """Store rows by season; rebalancing gives a season few files, and a large one several tasks."""
+    rows.hint("rebalance", SEASON_COLUMN).write.partitionBy(SEASON_COLUMN).parquet(folder)
+
+
 def ingest_player_seasons(delivery: DataFrame, table_root: str, quarantine_root: str,
                           run_id: str | None = None) -> DataFrame:
     """Load a raw delivery: bind columns by name, drop redelivered copies, parse money, store by season.
@@ -48,12 +53,13 @@ def ingest_player_seasons(delivery: DataFrame, table_root: str, quarantine_root:
     """
     spark = delivery.sparkSession
     unit = run_id or f"run-{uuid.uuid4().hex}"
-    rows = one_per_update(bind_columns(delivery, PLAYER_SEASONS_SCHEMA))
+    rows = bind_columns(delivery, PLAYER_SEASONS_SCHEMA)
     bad_money = F.coalesce(money_unparsed("value_eur") | money_unparsed("wage_eur"), F.lit(False))
     quarantine_folder = ledger.new_folder(quarantine_root, unit)
-    rows.filter(bad_money).write.parquet(quarantine_folder)
+    # Copies are equal, so the few bad rows can be picked before copies are dropped.
+    one_per_update(rows.filter(bad_money)).write.parquet(quarantine_folder)
     folder = ledger.new_folder(table_root, unit)
-    with_money_parsed(rows).write.partitionBy(SEASON_COLUMN).parquet(folder)
+    _write_by_season(with_money_parsed(one_per_update(rows)), folder)
     ledger.commit(spark, quarantine_root, unit, {None: quarantine_folder})
     # One committed folder per run: a rerun replaces the whole table.
     ledger.commit(spark, table_root, unit, {None: folder})
@@ -73,8 +79,7 @@ def load_clean_rows(raw: DataFrame, clubs: DataFrame, nationalities: DataFrame,
     quarantine_folder = ledger.new_folder(quarantine_root, unit)
     flagged.filter(F.size("reasons") > 0).write.parquet(quarantine_folder)
     folder = ledger.new_folder(table_root, unit)
-    with_money_parsed(flagged.filter(F.size("reasons") == 0).drop("reasons")) \
-        .write.partitionBy(SEASON_COLUMN).parquet(folder)
+    _write_by_season(with_money_parsed(flagged.filter(F.size("reasons") == 0).drop("reasons")), folder)
     ledger.commit(spark, quarantine_root, unit, {None: quarantine_folder})
     ledger.commit(spark, table_root, unit, {None: folder})
     return read_table(spark, table_root), ledger.read_current(spark, quarantine_root)
@@ -86,7 +91,7 @@ def store_current_player_seasons(raw: DataFrame, table_root: str, run_id: str |
     unit = run_id or f"run-{uuid.uuid4().hex}"
     current = current_player_seasons(bind_columns(raw, PLAYER_SEASONS_SCHEMA))
     folder = ledger.new_folder(table_root, unit)
-    current.write.partitionBy(SEASON_COLUMN).parquet(folder)
+    _write_by_season(current, folder)
     ledger.commit(spark, table_root, unit, {None: folder})
     return read_table(spark, table_root)
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pitchlens.llm import (licenses, line_dedup, main_text, mixing, neighbours, pieces, simhash, toxicity,
-                           winnowing)
+from pitchlens.llm import (divergence, exact_dedup, licenses, line_dedup, main_text, mixing, neighbours, phrases, pieces,
+                           simhash, toxicity, winnowing)
 from pitchlens.sources.tables import read_table
 
 
@@ -68,3 +70,20 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each web page."""
     return main_text.extract_main_text(read_table(spark, data_dir, "pages")).withColumn(
         "n_chars", F.length("text").cast("long"))
+
+
+def exact_copies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which document of each group of equal texts stays, by a new index of digests."""
+    index = exact_dedup.create_index(spark, f"digests_{uuid.uuid4().hex}")
+    found = exact_dedup.deduplicate(read_table(spark, data_dir, "documents"), index)
+    return found.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
+
+
+def source_word_use(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return divergence.source_divergence(read_table(spark, data_dir, "documents"))
+
+
+def frequent_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's phrases whose words occur together more often than chance would have it."""
+    return phrases.collocations(read_table(spark, data_dir, "documents"))

@@ -2,6 +2,7 @@
 
 import hashlib
 import re
+from collections import defaultdict
 
 import pytest
 
@@ -71,15 +72,26 @@ def test_edited_texts_take_the_start_of_the_next(spark):
     assert found[4]["fingerprint"] == found[5]["fingerprint"] and found[4]["near_next"] == 1.0
 
 
-@pytest.mark.parametrize("sites", [2, 12])
-def test_spread_lines_go_and_copied_documents_stay(spark, sites):
-    own = "a line that only this page has, long enough to count as its content"
-    texts = [f"{own} {i}\n menu \n\n{own}, part two {i}" for i in range(sites)] + ["menu", None, ""]
-    rows = documents(spark, texts, [f"s{i}" for i in range(sites)] + ["s0", None, "s1"])
+@pytest.mark.parametrize("sites", [9, 10, 11, 300])
+def test_lines_of_many_sites_go_from_every_text(spark, sites):
+    menu = "Home | Products | About us | Contact, a menu line that is longer than the rest of its page"
+    texts = [f"{menu}\nown line {i}\n\n \t{menu}\nsecond" for i in range(sites)]
+    origins = [f"s{i}" for i in range(sites)]
+    texts += ["a copied document\nwith two lines"] * 12 + [None, "", menu, menu.upper(), "x\n" * 20_000 + menu]
+    origins += [f"s{i}" for i in range(12)] + [None, "s1", "s0", "s0", "s0"]
+    rows = documents(spark, texts, origins)
+    # A plain version: copies of a text count for the first of their sites.
+    first, on = {}, defaultdict(set)
+    for text, site in zip(texts, origins):
+        first[text or ""] = min(first.get(text or "", site or ""), site or "")
+    for text, site in first.items():
+        for line in text.split("\n"):
+            on[line.strip()].add(site)
+    spread = {line for line, found in on.items() if line and len(found) >= line_dedup.MIN_SITES}
+    assert (menu in spread) == (sites >= 10)
     found = {r["doc_id"]: r["text"] for r in line_dedup.remove_spread_lines(rows).collect()}
-    for i in range(sites):
-        assert found[i] == (texts[i].replace("\n menu ", "") if sites >= line_dedup.MIN_SITES else texts[i])
-    assert [found[sites + i] for i in range(3)] == ["menu", None, ""]
+    for i, text in enumerate(texts):
+        assert found[i] == (text and "\n".join(x for x in text.split("\n") if x.strip() not in spread))
 
 
 def test_preference_pairs_share_their_prompt(spark):

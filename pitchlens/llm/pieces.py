@@ -11,11 +11,11 @@ just one path is then finite, the one that merging would give.
 
 from __future__ import annotations
 
-import hashlib
 import os
 import re
 from array import array
 from collections.abc import Callable, Iterator
+from functools import lru_cache
 from itertools import pairwise
 
 import numpy as np
@@ -26,8 +26,9 @@ from sentencepiece import sentencepiece_model_pb2
 
 SPACE = "▁"
 MODEL_FILE = "piece_bpe_32k.model"
-# Encoded words that a Python worker keeps.
-MEMORY_WORDS = 300_000
+# Encoded words and pairs of pieces that a Python worker keeps. A cluster node runs many workers beside one
+# another, and most words of a corpus that are not among the frequent ones never come back.
+MEMORY_WORDS, MEMORY_PAIRS = 80_000, 150_000
 # Texts whose ids are handed on together.
 SLICE_TEXTS = 500
 UNIGRAM, BPE = 1, 2
@@ -40,15 +41,36 @@ def default_model() -> bytes:
         return file.read()
 
 
-_memories: dict[bytes, dict] = {}
+class Memory:
+    """What was worked out before, ``size`` to twice as many values; those asked for again stay.
+
+    A key is kept from the second time on, since most keys never come back.
+    """
+
+    def __init__(self, work_out: Callable, size: int):
+        self.work_out, self.size, self.recent, self.earlier = work_out, size, {}, {}
+        self.met = bytearray(1 << 20)
+
+    def __getitem__(self, key):
+        value = self.recent.get(key)
+        if value is not None:
+            return value
+        value = self.earlier.get(key)
+        if value is None:
+            value, slot = self.work_out(key), hash(key) % len(self.met)
+            if not self.met[slot]:
+                self.met[slot] = 1
+                return value
+        if len(self.recent) >= self.size:
+            self.earlier, self.recent, self.met = self.recent, {}, bytearray(len(self.met))
+        self.recent[key] = value
+        return value
 
 
-def _kept(key: bytes) -> dict:
-    """A worker's memory for ``key``, emptied when it is full; what was forgotten is worked out again."""
-    memory = _memories.setdefault(key, {})
-    if len(memory) >= MEMORY_WORDS:
-        memory.clear()
-    return memory
+@lru_cache(maxsize=1)
+def compiled(model: bytes) -> Transducer:
+    """The transducer of a model file, compiled once in each Python worker."""
+    return Transducer(model)
 
 
 class Transducer:
@@ -93,12 +115,12 @@ class Transducer:
         for piece, i in self.ids.items():
             begins = (self.ids[piece[:n]] for n in range(len(piece) - 1, 0, -1) if piece[:n] in self.ids)
             self.shorter[i] = next(begins, -1 if len(piece) == 1 else self.start)
-        self.key = hashlib.sha256(model).digest()
+        self.model = model
+        self.apart: dict[int, bool] = {}
+        self.words = Memory(self.shortest_path, MEMORY_WORDS)
 
-    @property
-    def apart(self) -> dict[int, bool]:
-        """Pairs of pieces already looked into, shared by the tasks of a Python worker."""
-        return _kept(self.key + b"pairs")
+    def __reduce__(self):
+        return compiled, (self.model,)
 
     def merged(self, text: str, to: int = 1) -> list[str]:
         """``text`` after merging its characters, the pair with the best score first, down to ``to`` parts."""
@@ -153,6 +175,8 @@ class Transducer:
         Just one path without an infinite weight leads to any place. So a walk that takes
         the longest piece first and backs up where it gets stuck enters no place twice.
         """
+        if len(self.apart) > MEMORY_PAIRS:
+            self.apart.clear()
         get, apart, lengths, first, n = self.arcs.get, self.apart, self.lengths, self.start, len(text)
         path, stuck, start, before = [], set(), 0, first
         while start < n:
@@ -210,13 +234,8 @@ class Transducer:
         normal = self.prefix + text.replace(" ", SPACE)
         if not self.by_word:
             return self.shortest_path(normal)
-        memory, found = _kept(self.key), []
-        for word in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", normal):
-            ids = memory.get(word)
-            if ids is None:
-                ids = memory[word] = self.shortest_path(word)
-            found.append(ids)
-        return b"".join(found)
+        recent, words = self.words.recent.get, self.words
+        return b"".join([recent(word) or words[word] for word in re.findall(f"{SPACE}*[^{SPACE}]+|{SPACE}+", normal)])
 
     def decode(self, ids: np.ndarray) -> str:
         text = b"".join(map(self.spelled.__getitem__, ids)).decode("utf-8", "replace")
@@ -232,7 +251,7 @@ def _slices(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
 
 def encoder(model: bytes | None = None) -> Callable[[Column], Column]:
     """A function from a text column to its ids as array<int>; null and empty texts have none."""
-    transducer = Transducer(model or default_model())
+    transducer = compiled(model or default_model())
 
     @F.pandas_udf("array<int>")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -247,7 +266,7 @@ def checked_encoder(model: bytes | None = None) -> Callable[[Column], Column]:
 
     Both happen in one pass, so that a task holds one memory of words and no ids cross over twice.
     """
-    transducer = Transducer(model or default_model())
+    transducer = compiled(model or default_model())
 
     @F.pandas_udf("ids array<int>, restored boolean")
     def encode(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
@@ -261,7 +280,7 @@ def checked_encoder(model: bytes | None = None) -> Callable[[Column], Column]:
 
 def decoder(model: bytes | None = None) -> Callable[[Column], Column]:
     """A function from a column of ids to the text; a space mark in the original text comes back as a space."""
-    transducer = Transducer(model or default_model())
+    transducer = compiled(model or default_model())
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:

@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from pitchlens.operators import clubs as club_views
-from pitchlens.operators import current, drift, evaluation, features, forecast, players, quality, requests, seasons, similarity
+from pitchlens.operators import (current, drift, evaluation, features, forecast, lookups, names, players, quality,
+                                 replacements, requests, seasons, similarity)
 from pitchlens.models import forest, kmeans
 from pitchlens.plans import forecast_job, style_search
 from pitchlens.plans import tables as plan_tables
@@ -410,3 +411,31 @@ def club_squad_profiles(spark: SparkSession, data_dir: str, season: int = SCORE_
 def forecast_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per predicted level of the forest on its training rows: share reaching a top league next season."""
     return forecast_job.forecast_calibration(_raw(spark, data_dir))
+
+
+def club_development_record(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per club, how much its players improved by the next season, beside what their ages lead one to expect."""
+    return club_views.club_development_record(_raw(spark, data_dir), tables.clubs(spark, data_dir))
+
+
+# --- search page ------------------------------------------------------------------
+
+def lookups_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The player row known at the moment of each logged lookup, and whether a newer one was already out."""
+    return lookups.lookups_as_of(tables.scout_requests(spark, data_dir), _raw(spark, data_dir))
+
+
+def players_searched_together(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each requested player, the players that the same sessions looked up."""
+    return lookups.players_searched_together(tables.scout_requests(spark, data_dir), _raw(spark, data_dir))
+
+
+def player_name_index(spark: SparkSession, data_dir: str, path: str | None = None) -> DataFrame:
+    """Store the index that finds player ids by the words of a typed name, sorted by word, and return it."""
+    index = names.player_name_index(_raw(spark, data_dir))
+    return tables.write_for_lookup(index, path or work_dir(spark, "player_name_index"), "word")
+
+
+def contract_replacements(spark: SparkSession, data_dir: str, year: int = replacements.CONTRACT_YEAR) -> DataFrame:
+    """Affordable players elsewhere who are most like each club player whose contract runs out by ``year``."""
+    return replacements.contract_replacements(_season(spark, data_dir), year)

@@ -1,10 +1,11 @@
 """Phrases whose words occur together more often than chance would have it.
 
 Counting follows the vertical partitioning of suffix trees. Every place in a
-text starts a suffix, cut after five words. The suffixes are dealt out by their
-first words, so that those under one prefix meet in one task: by two words, or
-by more where so many suffixes share them that a group would outgrow its
-budget. Each group, once sorted, is a subtree: neighbours that share their
+text starts a suffix, cut after five words. Words are counted first, then
+hashes of pairs of frequent words, and only suffixes that begin with a pair
+whose hash is frequent are read further. These are dealt out by their first words, so that those under one
+prefix meet in one task: by two words, or by more where so many suffixes share
+them that a group would outgrow its budget. Each group, once sorted, is a subtree: neighbours that share their
 first words lie under one node, and its leaves add up to the phrase's count.
 """
 
@@ -13,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter, defaultdict
 from collections.abc import Iterator
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -32,7 +34,7 @@ GROUP_SUFFIXES, MOST_GROUPS = 1_000_000, 50_000
 SAMPLED = 256
 # Words or suffixes counted in a task before their numbers are handed on.
 HELD = 200_000
-# Bits of the map of frequent words; it takes 8 MB however large the corpus is.
+# Bits of the map of frequent words or pairs; it takes 8 MB however large the corpus is.
 MAP_BITS = 26
 MAP_CHUNK_BITS = 32_768
 COUNTS = "lang string, phrase binary, uses bigint"
@@ -75,23 +77,28 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 class _Frequent(dict):
-    """Whether a word of one language may be frequent, by the map of frequent words."""
+    """Whether a phrase of one language may be frequent, by the map of frequent phrases."""
 
     def __init__(self, lang: str, marked: bytes):
         self.start, self.marked = zlib.crc32(lang.encode() + NUL), marked
 
-    def __missing__(self, word: bytes) -> int:
+    def __missing__(self, phrase: bytes) -> int:
         if len(self) > HELD:
             self.clear()
-        at = zlib.crc32(word, self.start) & (1 << MAP_BITS) - 1
-        self[word] = found = self.marked[at >> 3] >> (at & 7) & 1
+        at = zlib.crc32(phrase, self.start) & (1 << MAP_BITS) - 1
+        self[phrase] = found = self.marked[at >> 3] >> (at & 7) & 1
         return found
 
 
-def _map_of_words(words: DataFrame) -> bytes:
-    """A map with a bit set for the hash of each word of ``words`` (lang, phrase)."""
-    at = F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(bytearray(NUL)), "phrase")).bitwiseAND((1 << MAP_BITS) - 1)
-    chunks = (words.select((at / MAP_CHUNK_BITS).cast("int").alias("chunk"), (at % MAP_CHUNK_BITS).alias("bit"))
+def _hash() -> Column:
+    """The hash of a phrase in its language that ``_Frequent`` looks up."""
+    return F.crc32(F.concat(F.col("lang").cast("binary"), F.lit(bytearray(NUL)), "phrase"))
+
+
+def _map_of(hashes: DataFrame) -> bytes:
+    """A map with a bit set for each value of the column ``hash``."""
+    at = F.col("hash").bitwiseAND((1 << MAP_BITS) - 1)
+    chunks = (hashes.select((at / MAP_CHUNK_BITS).cast("int").alias("chunk"), (at % MAP_CHUNK_BITS).alias("bit"))
               .groupBy("chunk").agg(F.bitmap_construct_agg("bit").alias("bits")).collect())
     marked = bytearray(1 << MAP_BITS - 3)
     for chunk, bits in chunks:
@@ -99,20 +106,24 @@ def _map_of_words(words: DataFrame) -> bytes:
     return bytes(marked)
 
 
-def _runs(words: list[bytes], known: _Frequent) -> Iterator[tuple[int, int]]:
-    """Start and end of each run of frequent words."""
+def _runs(phrases: list[bytes], known: _Frequent) -> Iterator[tuple[int, int]]:
+    """Start and end of each run of frequent phrases."""
     first = 0
-    for i, word in enumerate(words):
-        if not known[word]:
-            yield first, i
+    for i, phrase in enumerate(phrases):
+        if not known[phrase]:
+            if first < i:
+                yield first, i
             first = i + 1
-    yield first, len(words)
+    if first < len(phrases):
+        yield first, len(phrases)
 
 
-def _suffix_rows(batches: Iterator[pa.RecordBatch], marked: bytes, heavy: dict[str, set[bytes]]) -> Iterator[pa.RecordBatch]:
-    """Suffixes of two words or more and how often they occur; a word that cannot be frequent ends a piece.
+def _suffix_rows(batches: Iterator[pa.RecordBatch], marked: bytes, size: int, longest: int,
+                 heavy: dict[str, set[bytes]]) -> Iterator[pa.RecordBatch]:
+    """Suffixes of two words or more and how often they occur, cut after ``longest`` words.
 
-    ``shared`` is the number of first words that all suffixes of the suffix's group have in common.
+    One also ends before any ``size`` words that cannot be frequent. ``shared`` is the
+    number of first words that all suffixes of the suffix's group have in common.
     """
     held: dict[str, Counter] = defaultdict(Counter)
     frequent: dict[str, _Frequent] = {}
@@ -133,8 +144,8 @@ def _suffix_rows(batches: Iterator[pa.RecordBatch], marked: bytes, heavy: dict[s
             known = frequent.get(lang) or frequent.setdefault(lang, _Frequent(lang, marked))
             counts = held[lang]
             for words in _pieces(text):
-                for first, end in _runs(words, known):
-                    counts.update([NUL.join(words[i:min(i + MAX_WORDS, end)]) for i in range(first, end - 1)])
+                for first, end in _runs(words if size == 1 else list(map(NUL.join, pairwise(words))), known):
+                    counts.update([NUL.join(words[i:min(i + longest, end + size - 1)]) for i in range(first, end + size - 2)])
         if sum(map(len, held.values())) >= HELD:
             yield from rows()
     yield from rows()
@@ -164,7 +175,7 @@ def _subtrees(batches: Iterator[pa.RecordBatch], min_uses: int) -> Iterator[pa.R
             sums = np.add.reduceat(uses, starts)
             goes_on = (shared[starts] > n) | (starts == 0) | (np.append(starts[1:], len(batch)) == len(batch))
             nodes = np.flatnonzero((codes[starts, n] >= 0) & (goes_on | (sums >= min_uses)))
-            phrases = [b" ".join(values[at[i]:at[i] + n].to_pylist()) for i in starts[nodes]]
+            phrases = [NUL.join(values[at[i]:at[i] + n].to_pylist()) for i in starts[nodes]]
             yield pa.RecordBatch.from_arrays(
                 [batch["lang"].take(pa.array(starts[nodes])), pa.array(phrases, pa.binary()), pa.array(sums[nodes])],
                 ["lang", "phrase", "uses"])
@@ -183,19 +194,25 @@ def frequent_phrases(documents: DataFrame, lang: str = "lang", text: str = "text
     totals = stable(counted.filter(is_word).groupBy("lang").agg(F.sum("uses").alias("total")))
     words = counted.filter(is_word & (F.col("uses") >= min_uses))
 
-    suffixes = totals.agg(F.sum("total")).first()[0] or 0
-    budget = max(GROUP_SUFFIXES, suffixes // MOST_GROUPS)
+    def suffixes(frequent: DataFrame, size: int, longest: int, heavy: dict[str, set[bytes]]) -> DataFrame:
+        marked = _map_of(frequent)
+        return texts.mapInArrow(lambda batches: _suffix_rows(batches, marked, size, longest, heavy), f"{COUNTS}, shared tinyint")
+
+    # Of pairs only a hash is shuffled. Hashes that two pairs share may let a rare pair through, which is counted in full later.
+    pairs = stable(suffixes(words.select(_hash().alias("hash")), 1, 2, {}).groupBy(_hash().alias("hash"))
+                   .agg(F.sum("uses").alias("uses")).filter(F.col("uses") >= min_uses))
+    places = pairs.agg(F.sum("uses")).first()[0] or 0
+    budget = max(GROUP_SUFFIXES, places // MOST_GROUPS)
     heavy: dict[str, set[bytes]] = defaultdict(set)
     for row in counted.filter(~is_word & (F.col("uses") * SAMPLED > budget // 2)).collect():
         heavy[row.lang].add(bytes(row.phrase))
-    marked = _map_of_words(words)
-
     group = F.call_function("substring_index", F.col("phrase").cast("string"), F.lit(NUL.decode()), F.col("shared").cast("int"))
-    longer = (texts.mapInArrow(lambda batches: _suffix_rows(batches, marked, heavy), f"{COUNTS}, shared tinyint")
-              .repartition(-(-suffixes // budget) or 1, "lang", group).sortWithinPartitions("lang", "phrase")
+    longer = (suffixes(pairs, 2, MAX_WORDS, heavy)
+              .repartition(-(-places // budget) or 1, "lang", group).sortWithinPartitions("lang", "phrase")
               .mapInArrow(lambda batches: _subtrees(batches, min_uses), COUNTS)
               .groupBy("lang", "phrase").agg(F.sum("uses").alias("uses")).filter(F.col("uses") >= min_uses))
-    spelled = F.replace(F.col("phrase").cast("string"), F.lit(bytearray(STAND_IN)).cast("string"), F.lit(NUL.decode()))
+    spaced = F.replace(F.col("phrase").cast("string"), F.lit(NUL.decode()), F.lit(" "))
+    spelled = F.replace(spaced, F.lit(bytearray(STAND_IN)).cast("string"), F.lit(NUL.decode()))
     return words.unionByName(longer).select("lang", spelled.alias("phrase"), "uses"), totals
 
 

@@ -132,6 +132,6 @@ def test_a_prefix_beyond_the_budget_is_dealt_out_further():
 
     marked = b"\xff" * (1 << phrases.MAP_BITS - 3)
     texts = pa.RecordBatch.from_pydict({"lang": ["en"], "text": [b"a b c. a b d e. b c"]})
-    batch = next(phrases._suffix_rows(iter([texts]), marked, {"en": {b"a\0b", b"a\0b\0c"}}))
+    batch = next(phrases._suffix_rows(iter([texts]), marked, 1, 5, {"en": {b"a\0b", b"a\0b\0c"}}))
     shared = dict(zip(batch["phrase"].to_pylist(), batch["shared"].to_pylist()))
     assert shared == {b"a\0b\0c": 4, b"b\0c": 2, b"a\0b\0d\0e": 3, b"b\0d\0e": 2, b"d\0e": 2}

@@ -15,7 +15,7 @@ from pitchlens.operators import clubs as club_views
 from pitchlens.operators import (current, drift, evaluation, features, forecast, lookups, names, players, quality,
                                  replacements, requests, seasons, similarity)
 from pitchlens.models import forest, kmeans
-from pitchlens.plans import forecast_job, style_search
+from pitchlens.plans import forecast_job, forest_choice, style_search
 from pitchlens.plans import tables as plan_tables
 from pitchlens.schema import FORECAST_FEATURES, PROFILE_COLUMNS, SCORE_SEASON, STYLE_RATINGS, TRAIN_SEASON
 from pitchlens.session import stable, work_dir
@@ -418,6 +418,11 @@ def club_development_record(spark: SparkSession, data_dir: str) -> DataFrame:
     return club_views.club_development_record(_raw(spark, data_dir), tables.clubs(spark, data_dir))
 
 
+def select_forecast_model(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Errors of several forests on held-out seasons beside a simple baseline; the best one is saved for scoring."""
+    return forest_choice.select_forecast_model(_raw(spark, data_dir), model_path or work_dir(spark, "next_season_forest"))
+
+
 # --- search page ------------------------------------------------------------------
 
 def lookups_as_of(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -242,6 +242,6 @@ def collocations(documents: DataFrame, lang: str = "lang", text: str = "text", m
               .withColumn("score", F.call_function("div", (a * n).cast("decimal(35,0)") * 1000, l * r)))
     best = scored.groupBy("lang", "phrase").agg(F.min(F.struct("score", "cut", F.col("uses").alias("a"), "l", "r",
                                                                F.col("total").alias("n"))).alias("best"))
-    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase"))
+    rank = F.row_number().over(Window.partitionBy("lang").orderBy(F.desc("score"), F.desc("a"), "phrase")).cast("bigint")
     return (best.select("lang", "phrase", "best.*").withColumn("rank", rank).filter(F.col("rank") <= top)
             .select("lang", "rank", "phrase", "a", "l", "r", "n", "score"))

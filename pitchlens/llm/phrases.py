@@ -71,8 +71,8 @@ def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 number += 1
                 if number % SAMPLED == 0:
                     counts.update(NUL.join(words[i:i + n]) for n in range(2, MAX_WORDS) for i in range(len(words) - n + 1))
-        if sum(map(len, held.values())) >= HELD:
-            yield from _rows(held)
+            if sum(map(len, held.values())) >= HELD:
+                yield from _rows(held)
     yield from _rows(held)
 
 
@@ -146,8 +146,8 @@ def _suffix_rows(batches: Iterator[pa.RecordBatch], marked: bytes, size: int, lo
             for words in _pieces(text):
                 for first, end in _runs(words if size == 1 else list(map(NUL.join, pairwise(words))), known):
                     counts.update([NUL.join(words[i:min(i + longest, end + size - 1)]) for i in range(first, end + size - 2)])
-        if sum(map(len, held.values())) >= HELD:
-            yield from rows()
+            if sum(map(len, held.values())) >= HELD:
+                yield from rows()
     yield from rows()
 
 

@@ -15,9 +15,22 @@ from pitchlens.llm.columns import let
 LEARNED_ROLE = "assistant"
 
 
+def unmarked(text: Column) -> Column:
+    """``text`` without marks: each ``<|`` gets a backslash between, one with backslashes another one."""
+    return F.regexp_replace(text, r"<(\\*)\|", r"<\\$1|")
+
+
+def _header(turn: Column) -> Column:
+    return F.concat(F.lit("<|"), unmarked(turn["role"]), F.lit("|>\n"))
+
+
+def _content(turn: Column) -> Column:
+    return F.concat(unmarked(turn["text"]), F.lit("<|end|>\n"))
+
+
 def render_turn(turn: Column) -> Column:
     """A turn as text: a header line with its role, the content and an end mark."""
-    return F.concat(F.lit("<|"), turn["role"], F.lit("|>\n"), turn["text"], F.lit("<|end|>\n"))
+    return F.concat(_header(turn), _content(turn))
 
 
 def format_preferences(turns: DataFrame, pair: str = "pair_id", side: str = "side", order: str = "turn",
@@ -31,6 +44,7 @@ def format_preferences(turns: DataFrame, pair: str = "pair_id", side: str = "sid
     the same number follow each other by role and text; null roles and texts
     are empty. A pair with one side has an empty prompt and an empty
     completion for the other; equal conversations have two empty completions.
+    Marks inside a role or text are escaped, so no text can pass for a turn.
     """
     one = F.struct(F.col(order).alias("turn"), F.coalesce(F.col(role), F.lit("")).alias("role"),
                    F.coalesce(F.col(text), F.lit("")).alias("text"))
@@ -47,8 +61,8 @@ def format_preferences(turns: DataFrame, pair: str = "pair_id", side: str = "sid
     def completion(side_: str) -> Column:
         rest = F.slice(side_, F.col("prompt_turns") + 1, F.greatest(F.size(side_) - F.col("prompt_turns"), F.lit(0)))
         return F.flatten(F.transform(rest, lambda t: F.when(t["role"] == LEARNED_ROLE, F.array(
-            F.struct(F.concat(F.lit("<|"), t["role"], F.lit("|>\n")).alias("text"), F.lit(False).alias("learn")),
-            F.struct(F.concat(t["text"], F.lit("<|end|>\n")).alias("text"), F.lit(True).alias("learn")))).otherwise(
+            F.struct(_header(t).alias("text"), F.lit(False).alias("learn")),
+            F.struct(_content(t).alias("text"), F.lit(True).alias("learn")))).otherwise(
             F.array(F.struct(render_turn(t).alias("text"), F.lit(False).alias("learn"))))))
 
     return (pairs.withColumn("prompt_turns", shared)

@@ -8,6 +8,8 @@ kept hash, and its positions show where the passage lies.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -24,24 +26,33 @@ POSITION_BITS = 31
 LAST_POSITION = (1 << POSITION_BITS) - 1
 
 
-def winnow(text: Column) -> Column:
+def _runs(values: Column, n: int, combine) -> Column:
+    """All runs of ``n`` values, each combined from two runs of half the length; one shorter run if there are fewer values."""
+    def doubled(found: Column, step: int) -> Column:
+        """Each value combined with the one ``step`` further on."""
+        return let(found, lambda v: F.zip_with(v, F.slice(v, F.lit(step + 1), F.size(v)), lambda a, b: combine(a, b)))
+
+    steps, width = [], n
+    while width > 1:
+        steps.append(width // 2)
+        width -= width // 2
+
+    def combined(found: Column) -> Column:
+        whole = F.greatest(F.size(found) - (n - 1), F.least(F.size(found), F.lit(1)))
+        return F.slice(reduce(doubled, reversed(steps or [0]), found), F.lit(1), whole)
+
+    return let(values, combined)
+
+
+def winnow(text: Column, gram_words: int = GRAM_WORDS, window_grams: int = WINDOW_GRAMS) -> Column:
     """Kept hashes of ``text`` with their positions, packed as longs in text order.
 
-    A text of fewer than ``GRAM_WORDS`` words counts as one run, one without words
+    A text of fewer than ``gram_words`` words counts as one run, one without words
     has no hash. ``kept_hashes`` and ``kept_positions`` take the result apart.
     """
-    def doubled(values: Column, combine, step: int) -> Column:
-        """Each value combined with the one ``step`` further on."""
-        return F.zip_with(values, F.slice(values, F.lit(step + 1), F.size(values)), lambda a, b: combine(a, b))
-
-    def runs_of_four(values: Column, combine) -> Column:
-        """All runs of four values, combined in two steps; one shorter run if there are fewer values."""
-        whole = F.greatest(F.size(values) - 3, F.least(F.size(values), F.lit(1)))
-        return F.slice(let(doubled(values, combine, 1), lambda pairs: doubled(pairs, combine, 2)), F.lit(1), whole)
-
-    hashes = let(words(text, WORD_GAP), lambda found: runs_of_four(found, F.xxhash64))
+    hashes = _runs(words(text, WORD_GAP), gram_words, F.xxhash64)
     placed = F.transform(hashes, lambda x, i: x.bitwiseAND(F.lit(~LAST_POSITION)).bitwiseOR(F.lit(LAST_POSITION) - i))
-    return F.array_distinct(let(placed, lambda found: runs_of_four(found, F.least)))
+    return F.array_distinct(_runs(placed, window_grams, F.least))
 
 
 def kept_hashes(fingerprint: Column) -> Column:
@@ -63,15 +74,15 @@ def likeness(a: Column, b: Column) -> Column:
         F.array_distinct(kept_hashes(b)), lambda y: ratio(x, y)))
 
 
-def digest(fingerprint: Column) -> Column:
-    """A short text that stands for a fingerprint, positions included."""
-    return F.lower(F.concat(*[F.lpad(F.hex(F.xxhash64(x)), 16, "0")
-                              for x in (kept_hashes(fingerprint), kept_positions(fingerprint))]))
+def spelled(fingerprint: Column) -> Column:
+    """The kept hashes as text: hexadecimal numbers in text order, separated by spaces."""
+    return F.array_join(F.transform(fingerprint, lambda x: F.lower(F.hex(F.shiftrightunsigned(x, POSITION_BITS)))), " ")
 
 
-def fingerprint_documents(documents: DataFrame, id_col: str = "doc_id", text: str = "text") -> DataFrame:
+def fingerprint_documents(documents: DataFrame, id_col: str = "doc_id", text: str = "text",
+                          gram_words: int = GRAM_WORDS, window_grams: int = WINDOW_GRAMS) -> DataFrame:
     """Id, ``hashes`` and ``positions`` of each row's whole text; equal texts give equal lists."""
-    return (documents.select(F.col(id_col), winnow(F.col(text)).alias("packed"))
+    return (documents.select(F.col(id_col), winnow(F.col(text), gram_words, window_grams).alias("packed"))
             .select(id_col, kept_hashes(F.col("packed")).alias("hashes"),
                     kept_positions(F.col("packed")).alias("positions")))
 
@@ -128,8 +139,9 @@ def edit_resistance(documents: DataFrame, id_col: str = "doc_id", text: str = "t
 
     The last half of the code points gives way to as many from the start of the
     next text. Returns the id, ``n_chars``, ``edited_sha256``, ``fingerprint``
-    and ``edited_fingerprint`` (digests), ``near_edited`` and ``near_next``
-    (likeness to the edited text and to the next one), for each input row.
+    and ``edited_fingerprint`` (all kept hashes), ``near_edited`` and ``near_next``
+    (likeness to the edited text and to the next one) and ``positions`` (first word
+    of each kept run of the text), for each input row.
     """
     half = F.floor(F.length("text") / 2).cast("int")
     edited = F.concat(F.substring("text", F.lit(1), F.length("text") - half),
@@ -140,7 +152,8 @@ def edit_resistance(documents: DataFrame, id_col: str = "doc_id", text: str = "t
     return (rows.select("id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), "derived", "next_derived",
                         winnow(F.col("edited")).alias("edited_derived"))
             .select(F.col("id").alias(id_col), "n_chars", "edited_sha256",
-                    digest(F.col("derived")).alias("fingerprint"),
-                    digest(F.col("edited_derived")).alias("edited_fingerprint"),
+                    spelled(F.col("derived")).alias("fingerprint"),
+                    spelled(F.col("edited_derived")).alias("edited_fingerprint"),
                     likeness(F.col("derived"), F.col("edited_derived")).alias("near_edited"),
-                    likeness(F.col("derived"), F.col("next_derived")).alias("near_next")))
+                    likeness(F.col("derived"), F.col("next_derived")).alias("near_next"),
+                    kept_positions(F.col("derived")).alias("positions")))

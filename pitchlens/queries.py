@@ -344,12 +344,14 @@ def similar_players(spark: SparkSession, data_dir: str, player_id: int, assignme
     return style_search.similar_players(assignments, _season(spark, data_dir), player_id)
 
 
-def batch_similar_players(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cluster peers of every target of a valid similar-player request, clustering each position once."""
-    season = _season(spark, data_dir)
-    assignments = style_search.build_style_clusters(season, work_dir(spark, "style_clusters"), positions=None)
+def batch_similar_players(spark: SparkSession, data_dir: str, assignments_path: str | None = None) -> DataFrame:
+    """Cluster peers of every target of a valid similar-player request.
+
+    Reads the assignments that ``store_token_clusters`` stored; without a path they are stored first.
+    """
+    assignments = spark.read.parquet(assignments_path or store_token_clusters(spark, data_dir))
     targets = requests.similar_requests(tables.scout_requests(spark, data_dir))
-    return style_search.batch_similar_players(assignments, season, targets)
+    return style_search.batch_similar_players(assignments, _season(spark, data_dir), targets)
 
 
 def _season_assignments(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -101,6 +101,23 @@ def test_clusters_obey_the_laws_on_odd_rows(spark, odd_dir):
     _assert_cluster_laws(members, kmeans.style_assignments(season, positions=None).toPandas())
 
 
+def test_members_are_read_once_however_many_cohorts(spark):
+    # Made-up members: twelve cohorts, one of them large, one too small for a fit.
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            read.add(len(batch))
+            yield batch
+
+    rows = [(i, f"P {i % 11}/" if i < 400 else "CB", [float(i % 7), float(i % 5)]) for i in range(1005)] + [(2000, "é", [1.0, 2.0])]
+    schema = "player_id bigint, position string, features array<double>"
+    members = spark.createDataFrame(rows, schema).mapInPandas(counted, schema)
+    found = kmeans.fit_cohorts(members, ["position"])
+    assert sorted((r["player_id"], r["position"]) for r in found.collect()) == sorted(r[:2] for r in rows)
+    assert read.value == len(rows)
+
+
 def test_players_with_equal_ratings_share_a_cluster(spark):
     # Made-up cohort: 40 players with only two sets of ratings, fewer than its four clusters.
     rows = [(i, "CB", [1.0, 2.0] if i < 20 else [5.0, 5.0]) for i in range(40)]

@@ -18,6 +18,7 @@ from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from pitchlens.functions.columns import normalise_route, parse_player_ref
 from pitchlens.operators.current import bind_columns
@@ -42,16 +43,20 @@ def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, nam
     return writer.start()
 
 
-def player_rows_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
-    """Raw player rows as they land in ``source`` (Parquet files, oldest first)."""
-    return (spark.readStream.schema(PLAYER_SEASONS_SCHEMA).option("maxFilesPerTrigger", max_files)
-            .parquet(source))
+def _landing_files(spark: SparkSession, source: str, schema: StructType, max_files: int | None) -> DataFrame:
+    """Rows of the Parquet files that land in ``source``; ``max_files`` bounds a batch, None takes all that wait."""
+    reader = spark.readStream.schema(schema)
+    return (reader.option("maxFilesPerTrigger", max_files) if max_files else reader).parquet(source)
 
 
-def request_stream(spark: SparkSession, source: str, max_files: int = 1) -> DataFrame:
+def player_rows_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
+    """Raw player rows as they land in ``source``."""
+    return _landing_files(spark, source, PLAYER_SEASONS_SCHEMA, max_files)
+
+
+def request_stream(spark: SparkSession, source: str, max_files: int | None = None) -> DataFrame:
     """Request-log rows as they land, each request id once (no time cutoff)."""
-    raw = (spark.readStream.schema(SCOUT_REQUESTS_SCHEMA).option("maxFilesPerTrigger", max_files)
-           .parquet(source))
+    raw = _landing_files(spark, source, SCOUT_REQUESTS_SCHEMA, max_files)
     return (raw.dropDuplicates(["request_id"])
             .select("request_id", "received_at", normalise_route("route").alias("route"),
                     parse_player_ref("player_ref").alias("player_id")))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchlens import queries
 from pitchlens.models import forest, kmeans
-from pitchlens.operators import current, features
+from pitchlens.operators import current, features, seasons
 from pitchlens.plans import forecast_job, style_search
 from pitchlens.schema import FORECAST_FEATURES
 from pitchlens.sources import tables
@@ -65,6 +65,17 @@ def test_forecast_report_has_one_row_per_season_player(raw01):
     assert 0.0 <= run.auc.first()["auc"] <= 1.0
 
 
+def test_next_season_forecast_has_a_level_and_flag_for_every_player(raw01):
+    found = forecast_job.forecast_next_season(raw01).toPandas()
+    season = current.season_snapshot(raw01).select("player_id").toPandas()
+    assert sorted(found["player_id"]) == sorted(season["player_id"])
+    # A forest averages its labels: the levels that last season's players reached in the next one.
+    reached = seasons.next_season_outcome(raw01).toPandas()["league_level"].dropna()
+    assert found["prediction"].between(reached.min(), reached.max()).all()
+    assert found["prediction"].corr(found["flag"]) < 0
+    assert (found["flag"] == (found["prediction"] <= 1.5)).all()
+
+
 def test_next_season_evaluation_counts(raw01):
     ev = forecast_job.evaluate_next_season(raw01).first()
     assert ev["tp"] + ev["fp"] + ev["fn"] + ev["tn"] + ev["n_unscored"] == features.training_set(raw01).count()

@@ -90,11 +90,6 @@ def _add_reasons(flagged: DataFrame) -> DataFrame:
     return flagged.withColumn("reasons", F.array_sort(F.filter(names, lambda x: x.isNotNull())))
 
 
-def with_reasons(rows: DataFrame, clubs: DataFrame, nationalities: DataFrame) -> DataFrame:
-    """Rows with an added ``reasons`` array (empty when clean); other columns unchanged."""
-    return _add_reasons(_rule_flags(rows, clubs, nationalities)).select(*rows.columns, "reasons")
-
-
 def renamed_players(raw: DataFrame) -> DataFrame:
     """Players with two or more distinct short names, names sorted by code point."""
     pairs = raw.select("player_id", "short_name").distinct()

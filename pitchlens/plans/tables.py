@@ -5,11 +5,14 @@ a rerun, a restart after a stop, or a batch applied twice leaves the
 committed table exactly as one clean run would, and no folder is ever
 deleted. Stored tables keep every source column, detailed ratings
 included, and are partitioned by season.
+
+An upsert writes its own rows only, as changes beside the table. Readers
+settle which row of a key is the newest, and ``compact_latest`` now and
+then stores the settled table, so that reads stay cheap.
 """
 
 from __future__ import annotations
 
-import posixpath
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,7 +27,7 @@ from pitchlens.operators.current import (
     one_per_update,
     with_money_parsed,
 )
-from pitchlens.schema import PLAYER_SEASONS_SCHEMA, SEASON_KEY
+from pitchlens.schema import PLAYER_SEASONS_SCHEMA, SEASON_KEY, UPDATE_KEY
 from pitchlens.session import stable
 from pitchlens.sources import ledger
 from pitchlens.sqltext import profile_parsed
@@ -32,15 +35,29 @@ from pitchlens.sqltext import profile_parsed
 SEASON_COLUMN = "fifa_version"
 
 
-def read_table(spark: SparkSession, root: str, seasons: list[int] | None = None) -> DataFrame | None:
-    """The committed table, optionally only some seasons (their folders alone are read)."""
-    parts = None if seasons is None else [str(s) for s in seasons]
-    return ledger.read_current(spark, root, parts=parts)
+def read_latest(spark: SparkSession, root: str, keys: list[str], order: str) -> DataFrame | None:
+    """The committed table with the row of highest ``order`` per key; None when nothing was committed yet.
+
+    A table without changes since it was last stored whole is read as it is.
+    Filters on ``keys`` reach the scans either way.
+    """
+    paths = ledger.current_paths(spark, root)
+    rows = ledger.read_folders(spark, paths)
+    return rows if rows is None or set(paths) == {None} else latest_per_key(rows, keys, order)
+
+
+def read_table(spark: SparkSession, root: str) -> DataFrame | None:
+    """The committed player-season table, with the changes of every upsert applied."""
+    return read_latest(spark, root, SEASON_KEY, "fifa_update")
+
+
+def _write_by(rows: DataFrame, column: str, folder: str) -> None:
+    """Store rows by ``column``; rebalancing gives each value few files, and a large one several tasks."""
+    rows.hint("rebalance", column).write.partitionBy(column).parquet(folder)
 
 
 def _write_by_season(rows: DataFrame, folder: str) -> None:
-    """Store rows by season; rebalancing gives a season few files, and a large one several tasks."""
-    rows.hint("rebalance", SEASON_COLUMN).write.partitionBy(SEASON_COLUMN).parquet(folder)
+    _write_by(rows, SEASON_COLUMN, folder)
 
 
 def ingest_player_seasons(delivery: DataFrame, table_root: str, quarantine_root: str,
@@ -74,12 +91,14 @@ def load_clean_rows(raw: DataFrame, clubs: DataFrame, nationalities: DataFrame,
     """
     spark = raw.sparkSession
     unit = run_id or f"run-{uuid.uuid4().hex}"
-    flagged = quality.with_reasons(one_per_update(bind_columns(raw, PLAYER_SEASONS_SCHEMA)), clubs, nationalities)
-    flagged = stable(flagged)
+    rows = bind_columns(raw, PLAYER_SEASONS_SCHEMA)
+    # Only keys and reasons of bad rows are kept between the two writes; the rows are read again.
+    bad = stable(quality.quarantine_reasons(rows, clubs, nationalities))
     quarantine_folder = ledger.new_folder(quarantine_root, unit)
-    flagged.filter(F.size("reasons") > 0).write.parquet(quarantine_folder)
+    one_per_update(rows.join(bad, UPDATE_KEY)).select(*rows.columns, "reasons").write.parquet(quarantine_folder)
     folder = ledger.new_folder(table_root, unit)
-    _write_by_season(with_money_parsed(flagged.filter(F.size("reasons") == 0).drop("reasons")), folder)
+    clean = one_per_update(rows.join(bad, UPDATE_KEY, "left_anti")).select(*rows.columns)
+    _write_by_season(with_money_parsed(clean), folder)
     ledger.commit(spark, quarantine_root, unit, {None: quarantine_folder})
     ledger.commit(spark, table_root, unit, {None: folder})
     return read_table(spark, table_root), ledger.read_current(spark, quarantine_root)
@@ -96,26 +115,28 @@ def store_current_player_seasons(raw: DataFrame, table_root: str, run_id: str |
     return read_table(spark, table_root)
 
 
-def upsert_latest(rows: DataFrame, root: str, unit: str, keys: list[str], order: str,
-                  part_column: str) -> bool:
+def upsert_latest(rows: DataFrame, root: str, unit: str, keys: list[str], order: str) -> bool:
     """Upsert ``rows`` so the row with the highest ``order`` wins per key; False if ``unit`` was applied.
 
-    The stored table is split into parts by ``part_column``; only the parts
-    present in ``rows`` are read, merged and rewritten.
+    Only the batch's own rows are read and written: its newest row of each
+    key is appended as a change, which ``read_latest`` settles.
     """
-    spark = rows.sparkSession
-    if ledger.is_committed(spark, root, unit):
+    return append_once(latest_per_key(rows, keys, order), root, unit)
+
+
+def compact_latest(spark: SparkSession, root: str, keys: list[str], order: str, part_column: str,
+                   min_changes: int = 1) -> bool:
+    """Store the settled table whole, by ``part_column``, once at least ``min_changes`` changes wait; False if not.
+
+    Readers see the same rows before and after. Like every write to a table
+    it must not run beside another one.
+    """
+    if len(set(ledger.current_paths(spark, root)) - {None}) < min_changes:
         return False
-    parts = sorted(r[0] for r in rows.select(part_column).distinct().collect() if r[0] is not None)
-    if not parts:
-        ledger.commit(spark, root, unit, {})
-        return True
-    current = ledger.read_current(spark, root, parts=[str(p) for p in parts])
-    combined = rows if current is None else rows.unionByName(current.select(*rows.columns))
-    merged = latest_per_key(combined, keys, order)
+    unit = f"compaction-{uuid.uuid4().hex}"
     folder = ledger.new_folder(root, unit)
-    merged.write.partitionBy(part_column).parquet(folder)
-    ledger.commit(spark, root, unit, {str(p): posixpath.join(folder, f"{part_column}={p}") for p in parts})
+    _write_by(read_latest(spark, root, keys, order), part_column, folder)
+    ledger.commit(spark, root, unit, {None: folder})
     return True
 
 
@@ -124,10 +145,15 @@ def merge_player_updates(batch: DataFrame, table_root: str, batch_id: str) -> bo
 
     For every (player_id, fifa_version) the row with the highest
     fifa_update wins; a lower or equal update, a late row or a copy changes
-    nothing. Only the seasons present in the batch are rewritten.
+    nothing. The stored table is neither read nor rewritten.
     """
     rows = with_money_parsed(bind_columns(batch, PLAYER_SEASONS_SCHEMA))
-    return upsert_latest(rows, table_root, batch_id, SEASON_KEY, "fifa_update", SEASON_COLUMN)
+    return upsert_latest(rows, table_root, batch_id, SEASON_KEY, "fifa_update")
+
+
+def compact_player_table(spark: SparkSession, table_root: str, min_changes: int = 1) -> bool:
+    """Store the player-season table whole once at least ``min_changes`` batches were merged since the last time."""
+    return compact_latest(spark, table_root, SEASON_KEY, "fifa_update", SEASON_COLUMN, min_changes)
 
 
 def append_once(rows: DataFrame, root: str, unit: str) -> bool:

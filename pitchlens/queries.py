@@ -16,6 +16,7 @@ from pitchlens.operators import (current, drift, evaluation, features, forecast,
                                  replacements, requests, seasons, similarity)
 from pitchlens.models import forest, kmeans
 from pitchlens.plans import forecast_job, forest_choice, style_search
+from pitchlens.plans import pages as plan_pages
 from pitchlens.plans import tables as plan_tables
 from pitchlens.schema import FORECAST_FEATURES, PROFILE_COLUMNS, SCORE_SEASON, STYLE_RATINGS, TRAIN_SEASON
 from pitchlens.session import stable, work_dir
@@ -443,6 +444,11 @@ def player_name_index(spark: SparkSession, data_dir: str, path: str | None = Non
     return tables.write_for_lookup(index, path or work_dir(spark, "player_name_index"), "word")
 
 
+def publish_scouting_pages(spark: SparkSession, data_dir: str, pages_root: str | None = None) -> DataFrame:
+    """Publish the table behind both pages: each player's card, potential forecast and most similar players."""
+    return plan_pages.publish_scouting_pages(_raw(spark, data_dir), pages_root or work_dir(spark, "scouting_pages"))
+
+
 def contract_replacements(spark: SparkSession, data_dir: str, year: int = replacements.CONTRACT_YEAR) -> DataFrame:
     """Affordable players elsewhere who are most like each club player whose contract runs out by ``year``."""
     return replacements.contract_replacements(_season(spark, data_dir), year)

@@ -11,9 +11,10 @@ ledger (``<root>/_ledger``). Readers use committed folders only, so:
 * nothing is ever deleted: superseded folders stay until an operator
   removes them under their own retention rules.
 
-Each ledger entry names a ``unit`` (a batch or run id), an optional
-``part`` (for example a season) and the folder holding that part. For a
-part, the entry with the highest sequence number is current.
+Each ledger entry names a ``unit`` (a batch or run id), a ``part`` and the
+folder holding that part. An entry without a part holds the whole table
+and replaces everything committed before it; parts committed later add to
+it. For a part, the entry with the highest sequence number is current.
 
 The ledger assumes one writer per table at a time.
 """
@@ -63,36 +64,28 @@ def commit(spark: SparkSession, root: str, unit: str, parts: dict[str | None, st
 
 
 def current_paths(spark: SparkSession, root: str) -> dict[str | None, str]:
-    """The current folder of every part: the one from its latest entry."""
+    """The current folder of every part: the newest whole table, under None, and the parts committed after it."""
     entries = ledger(spark, root).filter(F.col("part").isNull() | (F.col("part") != UNIT_MARKER))
-    latest = entries.groupBy("part").agg(F.max_by("path", "seq").alias("path"))
-    return {r["part"]: r["path"] for r in latest.collect()}
+    latest = entries.groupBy("part").agg(F.max("seq").alias("seq"), F.max_by("path", "seq").alias("path")).collect()
+    whole = max((r["seq"] for r in latest if r["part"] is None), default=0)
+    return {r["part"]: r["path"] for r in latest if r["seq"] >= whole}
 
 
-def read_current(spark: SparkSession, root: str, schema=None, parts: list[str] | None = None) -> DataFrame | None:
-    """The table as committed: the union of the current folder of every part (or of ``parts``).
+def read_folders(spark: SparkSession, paths: dict[str | None, str]) -> DataFrame | None:
+    """The rows of some current folders; None when there are none.
 
-    A part folder named like ``column=value`` is a partition of a larger
-    write and is read with that write's folder as base, so the partition
-    column is kept.
+    The whole table may be partitioned by a column. The parts are not, so one
+    scan reads all of them however many there are.
     """
-    current = current_paths(spark, root)
-    if parts is not None:
-        current = {k: v for k, v in current.items() if k in set(parts)}
-    if not current:
+    parts = sorted(path for part, path in paths.items() if part is not None)
+    frames = [spark.read.parquet(paths[None])] if None in paths else []
+    if parts:
+        frames.append(spark.read.parquet(*parts))
+    if not frames:
         return None
-    by_base: dict[str | None, list[str]] = {}
-    for path in sorted(current.values()):
-        leaf = posixpath.basename(path.rstrip("/"))
-        base = posixpath.dirname(path.rstrip("/")) if "=" in leaf else None
-        by_base.setdefault(base, []).append(path)
-    frames = []
-    for base, paths in by_base.items():
-        reader = spark.read.schema(schema) if schema is not None else spark.read
-        if base is not None:
-            reader = reader.option("basePath", base)
-        frames.append(reader.parquet(*paths))
-    out = frames[0]
-    for frame in frames[1:]:
-        out = out.unionByName(frame)
-    return out
+    return frames[0] if len(frames) == 1 else frames[0].unionByName(frames[1])
+
+
+def read_current(spark: SparkSession, root: str) -> DataFrame | None:
+    """The table as committed; None when nothing was committed yet."""
+    return read_folders(spark, current_paths(spark, root))

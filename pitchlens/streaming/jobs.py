@@ -33,8 +33,10 @@ from pitchlens.schema import (
     SCOUT_REQUESTS_SCHEMA,
 )
 
-# Hash buckets of the live forecast table; a batch rewrites only the buckets it touches.
+# Hash buckets that the live forecast table is stored in when its changes are compacted.
 FORECAST_BUCKETS = 16
+# Micro-batches whose changes wait beside a table before a stream stores it whole again.
+COMPACT_AFTER = 100
 
 
 def _start(stream: DataFrame, handler, checkpoint: str, available_now: bool, name: str) -> StreamingQuery:
@@ -63,17 +65,21 @@ def request_stream(spark: SparkSession, source: str, max_files: int | None = Non
 
 
 def start_player_updates(spark: SparkSession, source: str, table_root: str, checkpoint: str,
-                         available_now: bool = True) -> StreamingQuery:
-    """Keep the current player-season table up to date from landing raw rows."""
+                         available_now: bool = True, compact_after: int = COMPACT_AFTER) -> StreamingQuery:
+    """Keep the current player-season table up to date from landing raw rows.
+
+    A micro-batch writes its own rows; after every ``compact_after`` of them the table is stored whole.
+    """
     def apply(batch: DataFrame, batch_id: int) -> None:
         tables.merge_player_updates(batch, table_root, f"batch-{batch_id}")
+        tables.compact_player_table(batch.sparkSession, table_root, compact_after)
     return _start(player_rows_stream(spark, source), apply, checkpoint, available_now, "player_updates")
 
 
 def start_forecast_scoring(spark: SparkSession, source: str, model: PipelineModel, table_root: str,
                            checkpoint: str, season: int = SCORE_SEASON,
-                           available_now: bool = True) -> StreamingQuery:
-    """Score landing season rows with a fixed model; keep the forecast of each player's newest update."""
+                           available_now: bool = True, compact_after: int = COMPACT_AFTER) -> StreamingQuery:
+    """Score landing season rows with a fixed model; ``live_forecasts`` reads each player's newest forecast."""
     rows = player_rows_stream(spark, source).filter(F.col("fifa_version") == season)
 
     def apply(batch: DataFrame, batch_id: int) -> None:
@@ -81,10 +87,17 @@ def start_forecast_scoring(spark: SparkSession, source: str, model: PipelineMode
         scored = (model.transform(typed)
                   .select("player_id", "fifa_update", F.col("prediction").cast("double"),
                           F.pmod(F.xxhash64("player_id"), F.lit(FORECAST_BUCKETS)).cast("int").alias("bucket")))
-        tables.upsert_latest(scored, table_root, f"batch-{batch_id}", ["player_id"], "fifa_update", "bucket")
+        tables.upsert_latest(scored, table_root, f"batch-{batch_id}", ["player_id"], "fifa_update")
+        tables.compact_latest(batch.sparkSession, table_root, ["player_id"], "fifa_update", "bucket", compact_after)
     return _start(rows, apply, checkpoint, available_now, "forecast_scoring")
 
 
+def live_forecasts(spark: SparkSession, table_root: str) -> DataFrame | None:
+    """The forecast of each player's newest scored update: player_id, fifa_update, prediction."""
+    rows = tables.read_latest(spark, table_root, ["player_id"], "fifa_update")
+    return None if rows is None else rows.select("player_id", "fifa_update", "prediction")
+
+
 def start_potential_answers(spark: SparkSession, source: str, pages: DataFrame, answers_root: str,
                             rejects_root: str, checkpoint: str, available_now: bool = True) -> StreamingQuery:
     """Answer potential-page requests as they arrive; invalid or unknown ones go to the rejects."""

@@ -6,7 +6,9 @@ the bits are split into parts, and if two fingerprints differ in at most ``d``
 bits, then for any thresholds that add up to ``d - parts + 1`` they differ in some
 part by no more than its threshold. Correlated bits share a part. For each
 fingerprint a dynamic programme picks the thresholds that promise the fewest
-candidates. It then probes each part's index with all values within the part's
+probes and candidates, and the number of parts is the one that promises the
+fewest over all: many short parts for few documents, fewer and longer ones for
+more. Each fingerprint then probes each part's index with all values within the part's
 threshold, and candidates are compared in full.
 """
 
@@ -27,7 +29,6 @@ from pitchlens.session import stable
 BITS = 64
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 3
-PARTS = 2
 SEED = 42
 # A probe costs as much as this many candidates.
 PROBE_COST = 1.0
@@ -81,7 +82,7 @@ def bit_statistics(prints: DataFrame) -> tuple[int, np.ndarray]:
     return (rows[0]["n"], np.array([r[2:] for r in rows])) if rows else (0, np.zeros((BITS, BITS)))
 
 
-def split_bits(n: int, both: np.ndarray, parts: int = PARTS) -> list[list[int]]:
+def split_bits(n: int, both: np.ndarray, parts: int) -> list[list[int]]:
     """The bits in parts of about equal width, each grown from the bit most correlated with it."""
     share = np.diag(both) / max(n, 1)
     spread = np.sqrt(np.maximum(share * (1 - share), 1e-9))
@@ -99,11 +100,11 @@ def split_bits(n: int, both: np.ndarray, parts: int = PARTS) -> list[list[int]]:
     return out
 
 
-def thresholds(prints: np.ndarray, n: int, share: np.ndarray, parts: list[list[int]],
-               distance: int = MAX_DISTANCE) -> np.ndarray:
-    """For each fingerprint a threshold for each part (-1: not probed), adding up to ``distance - parts + 1``.
+def allocate(prints: np.ndarray, n: int, share: np.ndarray, parts: list[list[int]],
+             distance: int = MAX_DISTANCE) -> tuple[np.ndarray, np.ndarray]:
+    """For each fingerprint a threshold for each part, and the probes and candidates expected with them.
 
-    The expected candidates of a part within ``t`` bits follow from how often each
+    Thresholds add up to ``distance - parts + 1``; a part with -1 is not probed. The expected candidates of a part within ``t`` bits follow from how often each
     bit is set; the programme runs over parts and what is left of the sum.
     """
     bits, most = _bits(prints), distance
@@ -131,7 +132,26 @@ def thresholds(prints: np.ndarray, n: int, share: np.ndarray, parts: list[list[i
     for i in reversed(range(len(parts))):
         out[:, i] = choice[i, left, np.arange(len(prints))]
         left = left - out[:, i]
-    return out - 1
+    return out - 1, best[-1, total]
+
+
+def thresholds(prints: np.ndarray, n: int, share: np.ndarray, parts: list[list[int]],
+               distance: int = MAX_DISTANCE) -> np.ndarray:
+    """The thresholds of ``allocate``."""
+    return allocate(prints, n, share, parts, distance)[0]
+
+
+def cheapest_split(n: int, both: np.ndarray, distance: int = MAX_DISTANCE) -> list[list[int]]:
+    """The bits in as many parts as promise the least work, index entries included.
+
+    Judged on fingerprints drawn with the bit shares of the whole corpus. The
+    choice changes the work, never the links.
+    """
+    share = np.diag(both) / max(n, 1)
+    drawn = np.random.default_rng(SEED).random((1000, BITS)) < share
+    typical = np.packbits(drawn, axis=1, bitorder="little").view(np.int64)[:, 0]
+    splits = [split_bits(n, both, parts) for parts in range(1, distance + 2)]
+    return min(splits, key=lambda split: len(split) + allocate(typical, n, share, split, distance)[1].mean())
 
 
 def _masks(bits: list[int], size: int) -> np.ndarray:
@@ -140,10 +160,14 @@ def _masks(bits: list[int], size: int) -> np.ndarray:
     return np.array(flips, np.uint64).view(np.int64)
 
 
-def near_links(prints: DataFrame, distance: int = MAX_DISTANCE, parts: int = PARTS) -> DataFrame:
-    """Pairs (a, b), a < b, of distinct fingerprints that differ in at most ``distance`` bits."""
+def near_links(prints: DataFrame, distance: int = MAX_DISTANCE, parts: int | None = None) -> DataFrame:
+    """Pairs (a, b), a < b, of distinct fingerprints that differ in at most ``distance`` bits.
+
+    Without ``parts`` the number that promises the least work is taken.
+    """
     n, both = bit_statistics(prints)
-    share, split = np.diag(both) / max(n, 1), split_bits(n, both, parts)
+    share = np.diag(both) / max(n, 1)
+    split = split_bits(n, both, parts) if parts else cheapest_split(n, both, distance)
     masks = [int(_masks(part, 1)[1:].sum()) for part in split]
 
     def probes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:

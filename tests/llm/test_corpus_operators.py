@@ -79,6 +79,30 @@ def test_thresholds_add_up_for_every_number_of_parts():
         assert (simhash.thresholds(prints, 10 ** 6, np.full(64, 0.5), split).sum(1) == 4 - parts).all()
 
 
+def test_links_are_the_same_for_every_number_of_parts(spark):
+    # Made-up fingerprints: some bits nearly always set, and families that differ in up to five bits.
+    random.seed(8)
+    seeds = [random.getrandbits(64) | 0xFF0F for _ in range(30)]
+    prints = sorted({s ^ sum(1 << b for b in random.sample(range(64), random.randrange(6))) for s in seeds for _ in range(12)})
+    signed = [p - 2 ** 64 if p >= 2 ** 63 else p for p in prints]
+    want = {(min(a, b), max(a, b)) for i, a in enumerate(signed) for b in signed[:i] if ((a ^ b) % 2 ** 64).bit_count() <= 3}
+    table = spark.createDataFrame([(p,) for p in signed], "fingerprint long")
+    assert want
+    for parts in (None, 2, 3, 4):
+        assert {tuple(r) for r in simhash.near_links(table, parts=parts).collect()} == want
+
+
+def test_more_documents_take_fewer_parts_with_unequal_thresholds():
+    def fair(n):
+        return np.full((64, 64), n / 4) + np.eye(64) * n / 4
+
+    parts = [len(simhash.cheapest_split(n, fair(n))) for n in (0, 10 ** 4, 10 ** 6, 10 ** 8)]
+    assert parts == [4, 4, 3, 2]
+    prints = np.random.default_rng(0).integers(-2 ** 63, 2 ** 63 - 1, 50)
+    chosen = simhash.thresholds(prints, 10 ** 6, np.full(64, 0.5), simhash.cheapest_split(10 ** 6, fair(10 ** 6)))
+    assert (np.sort(chosen, 1) == [0, 0, 1]).all()
+
+
 def test_vector_search_finds_nearly_all(spark):
     random_ = np.random.default_rng(1)
     vectors = random_.normal(size=(1500, 16))

@@ -35,3 +35,19 @@ def test_large_cohort_split_into_many_tiles_stays_exact(spark):
     for t in range(0, n, 37):
         order = sorted((int(d[t, c]), c) for c in range(n) if c != t)[:5]
         assert [(c, dist) for _, c, dist in sorted(by_target[t])] == [(c, dist) for dist, c in order]
+
+
+def test_a_large_cohort_leaves_one_list_per_player(spark):
+    # Made-up cohort with many equal distances: lists must not multiply with the blocks it is cut into.
+    n = 9000
+    df = spark.range(n).select("id", F.lit("GK").alias("position"), F.array(
+        (F.col("id") % 90).cast("double"), (F.col("id") % 7).cast("double")).alias("features")).withColumnRenamed("id", "player_id")
+    lists = nearest.group_lists(df.filter("player_id % 50 = 0"), df, k=5, exclude_self=True, block_rows=30).collect()
+    found: dict[int, list[tuple[int, int]]] = {}
+    for r in lists:
+        found.setdefault(r["query_id"], []).append((r["distance"], r["candidate_id"]))
+    ids = np.arange(n)
+    assert len(found) == n // 50
+    for t, got in found.items():
+        d = (ids % 90 - t % 90) ** 2 + (ids % 7 - t % 7) ** 2
+        assert got == [(int(d[c]), int(c)) for c in np.lexsort((ids, d)) if c != t][:5]

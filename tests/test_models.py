@@ -138,6 +138,21 @@ def test_players_with_equal_ratings_share_a_cluster(spark):
     assert len({found[i] for i in range(20)}) == len({found[i] for i in range(20, 40)}) == 1
 
 
+def _made_up_cohorts(spark, cohorts):
+    # Made-up members: every cohort holds the same 120 players with the same ratings.
+    rows = [(i, f"P{c}", [float(i * i % 37), float(i * 7 % 23)]) for c in range(cohorts) for i in range(120)]
+    return spark.createDataFrame(rows, "player_id bigint, position string, features array<double>")
+
+
+def test_jobs_follow_the_iterations_and_not_the_number_of_cohorts(spark):
+    def jobs(cohorts):
+        seen = set(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        assert kmeans.fit_cohorts(_made_up_cohorts(spark, cohorts), ["position"]).count() == 120 * cohorts
+        return len(set(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - seen)
+
+    assert jobs(24) <= 1.5 * jobs(2)
+
+
 def _assert_cluster_laws(members, labels):
     merged = members.merge(labels, on=["player_id", "position"])
     assert len(merged) == len(members) == len(labels)

@@ -153,6 +153,16 @@ def test_jobs_follow_the_iterations_and_not_the_number_of_cohorts(spark):
     assert jobs(24) <= 1.5 * jobs(2)
 
 
+def test_a_cohort_clusters_alike_in_one_block_and_in_several(spark, monkeypatch):
+    members = _made_up_cohorts(spark, 2)
+    whole = kmeans.fit_cohorts(members, ["position"]).toPandas()
+    monkeypatch.setattr(kmeans, "BLOCK_ROWS", 25)
+    cut = kmeans.fit_cohorts(members, ["position"]).toPandas()
+    order = ["position", "player_id"]
+    assert whole.sort_values(order)["cluster"].tolist() == cut.sort_values(order)["cluster"].tolist()
+    _assert_cluster_laws(members.toPandas(), cut.drop(columns="features"))
+
+
 def _assert_cluster_laws(members, labels):
     merged = members.merge(labels, on=["player_id", "position"])
     assert len(merged) == len(members) == len(labels)

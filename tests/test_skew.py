@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from pitchlens.operators import current, nearest
@@ -51,3 +52,19 @@ def test_a_large_cohort_leaves_one_list_per_player(spark):
     for t, got in found.items():
         d = (ids % 90 - t % 90) ** 2 + (ids % 7 - t % 7) ** 2
         assert got == [(int(d[c]), int(c)) for c in np.lexsort((ids, d)) if c != t][:5]
+
+
+def test_candidates_beyond_every_list_are_compared_and_not_merged(monkeypatch):
+    # Made-up block: ten players with three near candidates each, then 5,000 candidates far from all of them.
+    merges, keep = [], nearest._NearestLists._keep_nearest
+    monkeypatch.setattr(nearest._NearestLists, "_keep_nearest", lambda *args: merges.append(1) or keep(*args))
+
+    def rows(ids, start):
+        return pd.DataFrame({"_id": ids, "_features": [np.array([start + i % 10 * 9, 5]) for i in ids]})
+
+    lists = nearest._NearestLists(rows(range(10), 0), 3, True, True, None)
+    lists.add(rows(range(40), 0))
+    before = len(merges)
+    lists.add(rows(range(40, 5040), 1000))
+    assert len(merges) == before > 0
+    assert lists.found.tolist() == [[i + 10, i + 20, i + 30] for i in range(10)]

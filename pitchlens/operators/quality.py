@@ -29,8 +29,9 @@ def _rule_flags(rows: DataFrame, clubs: DataFrame, nationalities: DataFrame) ->
     """Adds one boolean column per row rule (True means the rule is broken)."""
     known_clubs = clubs.select("club_team_id").distinct().withColumn("_club_known", F.lit(True))
     known_nats = nationalities.select("nationality_id").distinct().withColumn("_nat_known", F.lit(True))
-    joined = (rows.join(known_clubs, "club_team_id", "left")
-              .join(known_nats, "nationality_id", "left"))
+    # A few bytes per club or nation go to the rows, which stay where they are.
+    joined = (rows.join(F.broadcast(known_clubs), "club_team_id", "left")
+              .join(F.broadcast(known_nats), "nationality_id", "left"))
     ratings = ["overall", "potential", *STYLE_RATINGS]
     out_of_range = F.lit(False)
     for r in ratings:
@@ -85,6 +86,11 @@ def quarantine_reasons(raw: DataFrame, clubs: DataFrame, nationalities: DataFram
     return _add_reasons(per_row).filter(F.size("reasons") > 0).select(*UPDATE_KEY, "reasons")
 
 
+def with_reasons(rows: DataFrame, clubs: DataFrame, nationalities: DataFrame) -> DataFrame:
+    """``rows`` with ``reasons``, the sorted names of the rules that each row breaks by itself."""
+    return _add_reasons(_rule_flags(rows, clubs, nationalities)).select(*rows.columns, "reasons")
+
+
 def _add_reasons(flagged: DataFrame) -> DataFrame:
     names = F.array(*[F.when(F.col(f"_{r}"), F.lit(r)) for r in ROW_RULES])
     return flagged.withColumn("reasons", F.array_sort(F.filter(names, lambda x: x.isNotNull())))

@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from pitchlens.functions.columns import money_unparsed
@@ -28,7 +28,6 @@ from pitchlens.operators.current import (
     with_money_parsed,
 )
 from pitchlens.schema import PLAYER_SEASONS_SCHEMA, SEASON_KEY, UPDATE_KEY
-from pitchlens.session import stable
 from pitchlens.sources import ledger
 from pitchlens.sqltext import profile_parsed
 
@@ -92,13 +91,23 @@ def load_clean_rows(raw: DataFrame, clubs: DataFrame, nationalities: DataFrame,
     spark = raw.sparkSession
     unit = run_id or f"run-{uuid.uuid4().hex}"
     rows = bind_columns(raw, PLAYER_SEASONS_SCHEMA)
-    # Only keys and reasons of bad rows are kept between the two writes; the rows are read again.
-    bad = stable(quality.quarantine_reasons(rows, clubs, nationalities))
+    # A row is set aside by its key, so it needs a whole one.
+    breaks = (F.size("reasons") > 0) & ~F.exists(F.array(*[F.col(c).isNull() for c in UPDATE_KEY]), lambda null: null)
     quarantine_folder = ledger.new_folder(quarantine_root, unit)
-    one_per_update(rows.join(bad, UPDATE_KEY)).select(*rows.columns, "reasons").write.parquet(quarantine_folder)
+    # Only the rows that break a rule are shuffled here.
+    of_key = F.collect_list("reasons").over(Window.partitionBy(*UPDATE_KEY))
+    broken = (quality.with_reasons(rows, clubs, nationalities).filter(breaks)
+              .withColumn("reasons", F.array_sort(F.array_distinct(F.flatten(of_key)))))
+    one_per_update(broken).write.parquet(quarantine_folder)
     folder = ledger.new_folder(table_root, unit)
-    clean = one_per_update(rows.join(bad, UPDATE_KEY, "left_anti")).select(*rows.columns)
-    _write_by_season(with_money_parsed(clean), folder)
+    # Dealt out once by season and player, which serves both the choice among copies and the files by season.
+    key = [SEASON_COLUMN, *[c for c in UPDATE_KEY if c != SEASON_COLUMN]]
+    dealt = quality.with_reasons(rows.repartitionByRange(*key), clubs, nationalities)
+    # The first row of a key breaks a rule if any of its rows does.
+    first = Window.partitionBy(*key).orderBy(F.col("_breaks").desc(), "loaded_at")
+    clean = (dealt.withColumn("_breaks", breaks).withColumn("_rank", F.row_number().over(first))
+             .filter((F.col("_rank") == 1) & ~F.col("_breaks")))
+    with_money_parsed(clean.select(*rows.columns)).write.partitionBy(SEASON_COLUMN).parquet(folder)
     ledger.commit(spark, quarantine_root, unit, {None: quarantine_folder})
     ledger.commit(spark, table_root, unit, {None: folder})
     return read_table(spark, table_root), ledger.read_current(spark, quarantine_root)

@@ -86,6 +86,35 @@ def test_bad_rows_are_set_aside_whole_and_the_rest_is_loaded(spark, raw, sf001,
     assert _same(clean.select(*keys).unionByName(bad.select(*keys)), raw.select(*keys).distinct())
 
 
+def test_clean_rows_are_shuffled_once(spark, raw, sf001, tmp_path, monkeypatch):
+    plans, write = [], plan_tables.with_money_parsed
+
+    def noted(rows):
+        plans.append(rows._jdf.queryExecution().executedPlan().toString())
+        return write(rows)
+
+    monkeypatch.setattr(plan_tables, "with_money_parsed", noted)
+    clubs, nations = tables.clubs(spark, sf001), tables.nationalities(spark, sf001)
+    clean, _ = plan_tables.load_clean_rows(spark.read.parquet(tables.table_path(sf001, "player_seasons")), clubs, nations,
+                                           str(tmp_path / "clean"), str(tmp_path / "bad"))
+    wide = [line for line in plans[0].splitlines() if "Exchange rangepartitioning" in line or (
+        "Exchange hashpartitioning(player_id" in line)]
+    assert len(wide) == 1 and clean.count() > 0
+
+
+def test_a_key_is_set_aside_if_any_of_its_rows_breaks_a_rule(spark, raw, sf001, tmp_path):
+    clubs, nations = tables.clubs(spark, sf001), tables.nationalities(spark, sf001)
+    # Made-up rows: the same update once as it was and once, later, with two faults; one faulty row has no season.
+    good = raw.join(quality.quarantine_reasons(raw, clubs, nations), ["player_id"], "left_anti").select(*raw.columns).limit(1)
+    good = spark.createDataFrame(good.collect(), raw.schema)
+    faulty = good.withColumns({"league_level": F.lit(9), "overall": F.lit(500), "loaded_at": F.col("loaded_at") + F.expr("INTERVAL 1 DAY")})
+    adrift = faulty.withColumn("fifa_version", F.lit(None).cast("int"))
+    clean, bad = plan_tables.load_clean_rows(good.unionByName(faulty).unionByName(adrift), clubs, nations,
+                                             str(tmp_path / "clean"), str(tmp_path / "bad"))
+    assert [r["reasons"] for r in bad.collect()] == [["level_out_of_range", "rating_out_of_range"]]
+    assert [(r["fifa_version"], r["overall"]) for r in clean.collect()] == [(None, 500)]
+
+
 def test_live_forecasts_follow_each_players_newest_update(spark, raw, tmp_path):
     land, root, saved = (str(tmp_path / n) for n in ("land", "forecasts", "progress"))
     model, _ = forecast_job.fit(raw)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from pitchlens import queries
 from pitchlens.models import forest, kmeans
-from pitchlens.operators import current, features, seasons
+from pitchlens.operators import clusters, current, features, seasons
 from pitchlens.plans import forecast_job, style_search
 from pitchlens.schema import FORECAST_FEATURES
 from pitchlens.sources import tables
@@ -243,3 +243,15 @@ def test_search_reads_the_stored_clusters(spark, sf01, clustered):
         one = {r["player_id"] for r in queries.similar_players(spark, sf01, pid, path).collect()}
         everyone = {r["player_id"] for r in style_search.similar_players(full, season, pid).collect()}
         assert one == everyone
+
+
+def test_pairs_of_players_come_once_and_are_not_shuffled(spark):
+    rows = [(p, position, p % n) for position, n in (("CB", 2), ("LB", 3), ("ST", 1)) for p in range(12)
+            if position != "ST" or p < 5]
+    assignments = spark.createDataFrame(rows, "player_id bigint, position string, cluster int")
+    pairs = clusters.similar_player_pairs(assignments, block_rows=2)
+    expected = sorted({(a, b) for a, p, c in rows for b, q, d in rows if (p, c) == (q, d)})
+    assert sorted(tuple(r) for r in pairs.collect()) == expected
+    # Only what stands below the join, the players, may be exchanged.
+    plan = pairs._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan[:plan.index("Join")]

@@ -163,6 +163,30 @@ def test_a_cohort_clusters_alike_in_one_block_and_in_several(spark, monkeypatch)
     _assert_cluster_laws(members.toPandas(), cut.drop(columns="features"))
 
 
+def test_a_cohort_in_one_block_settles_in_few_jobs(spark, monkeypatch):
+    def jobs():
+        seen = set(spark.sparkContext.statusTracker().getJobIdsForGroup(None))
+        kmeans.fit_cohorts(_made_up_cohorts(spark, 2), ["position"])
+        return len(set(spark.sparkContext.statusTracker().getJobIdsForGroup(None)) - seen)
+
+    alone = jobs()
+    monkeypatch.setattr(kmeans, "BLOCK_ROWS", 60)
+    assert alone < jobs()
+
+
+@pytest.mark.parametrize("kinds", [3, 400])
+def test_settled_centres_are_those_of_plain_k_means(kinds):
+    # Made-up ratings; with three kinds of players most centres start equal and end without members.
+    drawn = np.random.default_rng(5)
+    vectors = drawn.integers(0, 99, (kinds, 6)).astype(float)[drawn.integers(0, kinds, 400)]
+    plain = vectors[:40]
+    for _ in range(100):
+        places = np.argmin(((vectors[:, None] - plain) ** 2).sum(axis=2), axis=1)
+        plain = np.array([vectors[places == c].mean(axis=0) for c in np.unique(places)])
+    centres, kept = kmeans._settle(vectors, vectors[:40], 100)
+    np.testing.assert_allclose(centres[kept], plain)
+
+
 def _assert_cluster_laws(members, labels):
     merged = members.merge(labels, on=["player_id", "position"])
     assert len(merged) == len(members) == len(labels)
